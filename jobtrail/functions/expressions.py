@@ -91,7 +91,7 @@ def retry_delay_seconds(attempt: Column) -> Column:
     cannot overflow.
     """
     n = F.least(F.greatest(attempt.cast("int"), F.lit(1)), F.lit(7))
-    delay = F.lit(RETRY_BASE_SECONDS) * F.shiftleft(F.lit(1), n - F.lit(1))
+    delay = F.lit(RETRY_BASE_SECONDS) * F.call_function("shiftleft", F.lit(1), n - F.lit(1))
     return F.least(F.lit(RETRY_CAP_SECONDS), delay)
 
 

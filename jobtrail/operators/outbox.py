@@ -152,8 +152,9 @@ class DeliveryFailure(Exception):
 
 
 # A sender gets (target type, target config, message JSON, idempotency key,
-# timeout in seconds); it returns on success and raises on failure.
-Sender = Callable[[str, str, str, str, float], None]
+# attempt number, timeout in seconds); it returns on success and raises on
+# failure, with ``DeliveryFailure`` for failures it can classify.
+Sender = Callable[[str, str, str, str, int, float], None]
 
 SEND_RESULT_SCHEMA = T.StructType([
     T.StructField(KEY, T.StringType()),
@@ -174,7 +175,7 @@ def _send_batches(sender: Sender, timeout: float):
                     batch["config"], batch["message"]):
                 kind, code, reason, retryable = "none", None, None, None
                 try:
-                    sender(target_type, config, message, key, timeout)
+                    sender(target_type, config, message, key, int(attempt), timeout)
                 except DeliveryFailure as failure:
                     kind, code, reason, retryable = ("typed", failure.code, failure.reason,
                                                      bool(failure.retryable))
