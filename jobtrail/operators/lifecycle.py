@@ -60,13 +60,20 @@ def run_transitions(lifecycle: DataFrame, runs: DataFrame, order_by: str = "arri
         "timestamp", "terminal")
 
 
-def event_cursor(runs: DataFrame, new_events: DataFrame) -> DataFrame:
-    """Per stored run: the greatest of the stored cursor and every new event's seq.
+def highest_seq(events: DataFrame) -> DataFrame:
+    """Per run: the greatest ``seq`` among ``events``.
 
-    The per-run maximum is a partial aggregation, so a run holding a large
-    share of the feed is combined map-side before the shuffle.
+    Copies share their key's ``seq``, so this is the same over all valid rows
+    as over first arrivals alone, and keys projected in earlier batches are
+    already below the stored cursor. The maximum is a partial aggregation,
+    combined map-side, so it needs no deduplication and no wide shuffle.
     """
-    highest = new_events.groupBy(RUN).agg(F.max("seq").alias("_new_max"))
+    return events.groupBy(RUN).agg(F.max("seq").alias("_new_max"))
+
+
+def event_cursor(runs: DataFrame, events: DataFrame) -> DataFrame:
+    """Per stored run: the greatest of the stored cursor and every event's seq."""
+    highest = highest_seq(events)
     return (runs.join(highest, runs["id"] == highest[RUN], "left")
             .select(runs["id"], F.greatest(runs["last_event_seq"], F.col("_new_max"))
                     .alias("last_event_seq")))
@@ -84,21 +91,23 @@ def _rollup(accepted: DataFrame, key: str, order: list[str]) -> DataFrame:
     )
 
 
-def run_state(runs: DataFrame, transitions: DataFrame, new_events: DataFrame) -> DataFrame:
+def run_state(runs: DataFrame, transitions: DataFrame, events: DataFrame) -> DataFrame:
     """Each stored run's state, start, finish and cursor after the new events.
 
     ``started_at`` keeps a stored value, else takes the earliest-arriving
     accepted transition with a timestamp; an accepted final event sets
     ``finished_at``; runs without new events keep every stored value.
+    ``events`` raise the cursor (new events, or all valid rows of the batch).
+    Both per-run rollups are joined to each other first, so the run table is
+    joined once.
     """
     rolled = _rollup(transitions.where(F.col("accepted")), RUN, ["arrival", "seq"])
-    cursor = event_cursor(runs, new_events).withColumnRenamed("last_event_seq", "_cursor")
-    return (runs.join(rolled, runs["id"] == rolled[RUN], "left")
-            .join(cursor, "id", "left")
+    per_run = highest_seq(events).join(rolled, RUN, "full")
+    return (runs.join(per_run, runs["id"] == per_run[RUN], "left")
             .select(
                 "id", "unified_job_id",
                 F.coalesce("_state", "state").alias("state"),
-                F.col("_cursor").alias("last_event_seq"),
+                F.greatest(F.col("last_event_seq"), F.col("_new_max")).alias("last_event_seq"),
                 F.coalesce("started_at", "_first_at").alias("started_at"),
                 F.coalesce("_final_at", "finished_at").alias("finished_at")))
 

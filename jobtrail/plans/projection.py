@@ -136,7 +136,7 @@ class Projection:
 
     @cached_property
     def run_state(self) -> DataFrame:
-        return lifecycle.run_state(self.runs, self.transitions, self.new_events)
+        return lifecycle.run_state(self.runs, self.transitions, self.events)
 
     @cached_property
     def job_status(self) -> DataFrame:
@@ -194,6 +194,10 @@ class StagedProjection(Projection):
     def staged(self) -> DataFrame:
         return self._staged
 
+    @cached_property
+    def run_state(self) -> DataFrame:
+        return lifecycle.run_state(self.runs, self.transitions, self.new_events)
+
 
 def current_tables(store: BatchStore, tables: Tables, batch: int | None):
     """Run and job tables as of committed ``batch``: this job's rows over the source's."""

@@ -134,7 +134,7 @@ def job_status(spark: SparkSession, location: str) -> DataFrame:
 def event_cursor(spark: SparkSession, location: str) -> DataFrame:
     """Each run's highest projected event number."""
     p = _projection(spark, location)
-    return lifecycle.event_cursor(p.runs, p.new_events)
+    return lifecycle.event_cursor(p.runs, p.events)
 
 
 def terminal_transitions(spark: SparkSession, location: str) -> DataFrame:
