@@ -35,14 +35,22 @@ def _run_jobs(runs: DataFrame) -> DataFrame:
     return runs.select(F.col("id").alias("execution_run_id"), "unified_job_id")
 
 
-def resolve_job(events: DataFrame, runs: DataFrame) -> DataFrame:
+def resolve_job(events: DataFrame, runs: DataFrame, jobs: DataFrame | None = None) -> DataFrame:
     """Events of known runs, with the job id stored for the run.
 
-    The client-supplied ``unified_job_id`` is replaced. The run table grows
-    with volume, so the join is left to the planner: a shuffle join, or a
-    broadcast when adaptive execution measures the run side as small.
+    The client-supplied ``unified_job_id`` is replaced. With ``jobs``, the
+    job's ``unified_job_template_id`` is attached in the same join: runs are
+    joined to jobs first (one row per run), so the event stream is shuffled
+    once, by run, rather than again by job. The run table grows with volume,
+    so the join is left to the planner: a shuffle join with skew splitting, or
+    a broadcast when adaptive execution measures the run side as small.
     """
-    return events.drop("unified_job_id").join(_run_jobs(runs), "execution_run_id", "inner")
+    per_run = _run_jobs(runs)
+    if jobs is not None:
+        per_run = per_run.join(
+            jobs.select(F.col("id").alias("unified_job_id"), "unified_job_template_id"),
+            "unified_job_id", "left")
+    return events.drop("unified_job_id").join(per_run, "execution_run_id", "inner")
 
 
 def unresolved_events(events: DataFrame, runs: DataFrame) -> DataFrame:
@@ -104,12 +112,15 @@ def resolve_host(events: DataFrame, jobs: DataFrame, job_templates: DataFrame,
     """Adds ``host_id``: the host of the job's inventory named exactly ``host``.
 
     Null when the name is null or empty, the job or its template is missing,
-    the template has no inventory, or no host has that name. Also adds the
-    job's ``unified_job_template_id`` for later grouping.
+    the template has no inventory, or no host has that name. Uses the events'
+    ``unified_job_template_id`` when present (see ``resolve_job``), else adds
+    it from ``jobs``.
     """
-    job_template = jobs.select(F.col("id").alias("unified_job_id"), "unified_job_template_id")
     lookup = host_lookup(job_templates, hosts)
-    with_template = events.join(job_template, "unified_job_id", "left")
+    with_template = events
+    if "unified_job_template_id" not in events.columns:
+        job_template = jobs.select(F.col("id").alias("unified_job_id"), "unified_job_template_id")
+        with_template = events.join(job_template, "unified_job_id", "left")
     named = F.col("host").isNotNull() & (F.col("host") != F.lit(""))
     cond = ((with_template["unified_job_template_id"] == lookup["unified_job_template_id"])
             & (with_template["host"] == lookup["name"]) & named)

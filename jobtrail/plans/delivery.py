@@ -88,27 +88,30 @@ def drain_outbox(outbox: DataFrame, targets: DataFrame, sender: ob.Sender,
                  timeout: float = ob.SEND_TIMEOUT_SECONDS) -> tuple[DataFrame, DataFrame]:
     """Deliver until no row has a due time left; returns the final outbox and all attempts.
 
-    Round ``r`` writes its outbox and attempts under ``folder/round=r``; the
-    next round reads that outbox back, which also cuts the lineage.
+    Only rows with a due time take part in the rounds; delivered, failed and
+    unscheduled rows are set aside once and merged back at the end, so a round
+    costs the size of the active set, not of the whole outbox. Round ``r``
+    writes its active rows and attempts under ``folder/round=r``; the next
+    round reads them back, which also cuts the lineage. The final outbox is
+    written to ``folder/outbox``.
     """
     start = as_timestamp(as_of)
-    current = outbox
-    attempts = []
+    spark = outbox.sparkSession
+    scheduled = ob.due_at().isNotNull()
+    settled = outbox.where(~scheduled)
+    active = _write(outbox.where(scheduled), f"{folder}/active",
+                    schemas.NOTIFICATION_DELIVERIES)
+    attempts = spark.createDataFrame([], schemas.NOTIFICATION_DELIVERY_ATTEMPTS)
     rounds = 0
-    while True:
-        due = current.withColumn("due_at", ob.due_at()).where(F.col("due_at").isNotNull())
-        if due.isEmpty():
-            break
-        result = run_pass(current, targets, sender, F.greatest(F.col("due_at"), start), due,
+    while not active.isEmpty():
+        due = active.withColumn("due_at", ob.due_at())
+        result = run_pass(active, targets, sender, F.greatest(F.col("due_at"), start), due,
                           f"{folder}/round={rounds}", timeout)
-        current = result.outbox
-        attempts.append(result.attempts)
+        settled = settled.unionByName(result.outbox.where(~scheduled))
+        active = result.outbox.where(scheduled)
+        attempts = attempts.unionByName(result.attempts)
         rounds += 1
-    spark = outbox.sparkSession
-    all_attempts = spark.createDataFrame([], schemas.NOTIFICATION_DELIVERY_ATTEMPTS)
-    for a in attempts:
-        all_attempts = all_attempts.unionByName(a)
-    return current, all_attempts
+    return _write(settled, f"{folder}/outbox", schemas.NOTIFICATION_DELIVERIES), attempts
 
 
 def delivery_audit(outbox_after: DataFrame, attempts: DataFrame) -> DataFrame:

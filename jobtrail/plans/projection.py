@@ -9,6 +9,7 @@ committed batch job that writes every output table together.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,7 +105,7 @@ class Projection:
     def new_events(self) -> DataFrame:
         """First arrivals of keys never projected before, of known runs, with job id."""
         first = ingest.dedup_events(self.events, self.seen_keys)
-        return ingest.resolve_job(first, self.runs)
+        return ingest.resolve_job(first, self.runs, self.jobs)
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -236,18 +237,19 @@ def project_batch(store: BatchStore, tables: Tables, feed: DataFrame, batch: int
 
     staged = store.write("ledger", batch, base.staged)
     step = StagedProjection(staged, base)
-    transitions = store.write("transitions", batch, step.transitions)
-    step.transitions = transitions
-    store.write("quarantine", batch, quarantined)
-    store.write("held_back", batch, step.held_back)
-    store.write("execution_runs", batch, step.run_state)
-    store.write("unified_jobs", batch, step.job_status)
+    step.transitions = store.write("transitions", batch, step.transitions)
     stored_summary = (store.read_snapshot("job_host_summaries", previous)
                       if previous is not None else None)
     summary = (step.host_summary if stored_summary is None
                else summaries.merge_host_summary(stored_summary, step.host_summary))
-    store.write("job_host_summaries", batch, summary)
-    store.write("outbox_added", batch, step.enqueued)
+    # The remaining tables depend only on the written ledger and transitions;
+    # they are independent Spark jobs, submitted together.
+    writes = {"quarantine": quarantined, "held_back": step.held_back,
+              "execution_runs": step.run_state, "unified_jobs": step.job_status,
+              "job_host_summaries": summary, "outbox_added": step.enqueued}
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(store.write, name, batch, df) for name, df in writes.items()]:
+            done.result()
     store.commit(batch)
     return True
 
