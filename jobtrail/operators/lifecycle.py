@@ -38,26 +38,44 @@ def lifecycle_events(new_events: DataFrame) -> DataFrame:
                     (F.col("event_type") != F.lit("JOB_STARTED")).alias("terminal")))
 
 
-def run_transitions(lifecycle: DataFrame, runs: DataFrame, order_by: str = "arrival") -> DataFrame:
+def run_transitions(lifecycle: DataFrame, runs: DataFrame, order_by: str = "arrival",
+                    overrides: DataFrame | None = None) -> DataFrame:
     """Accept or reject each lifecycle event against the run's current state.
 
     ``order_by`` is ``arrival`` (the projection's rule); ``seq`` gives the
-    what-if ordering used to find order-sensitive runs. Output keeps
-    ``timestamp`` and ``terminal`` for the state rollups.
+    what-if ordering used to find order-sensitive runs. ``overrides`` are
+    verdicts of a reconciler (``arrival, execution_run_id, state, job_status,
+    finished_at``); they join the same arrival order and move an open run like
+    an event, but never notify and never count as transitions. Output rows
+    carry ``override``, ``job_to_state`` and the verdict's ``finished_at``,
+    plus ``timestamp`` and ``terminal`` for the state rollups.
     """
     tie = "seq" if order_by == "arrival" else "arrival"
+    rows = lifecycle.select(RUN, "seq", "arrival", "event_type", "timestamp", "run_state",
+                            F.col("job_state").alias("job_to_state"), "terminal",
+                            F.lit(False).alias("override"),
+                            F.lit(None).cast("timestamp").alias("finished_at"))
+    if overrides is not None:
+        rows = rows.unionByName(overrides.select(
+            F.lower(RUN).alias(RUN), F.lit(None).cast("bigint").alias("seq"), "arrival",
+            F.lit(None).cast("string").alias("event_type"),
+            F.lit(None).cast("timestamp").alias("timestamp"),
+            F.col("state").alias("run_state"), F.col("job_status").alias("job_to_state"),
+            is_terminal(F.col("state")).alias("terminal"), F.lit(True).alias("override"),
+            "finished_at"))
     initial = runs.select(F.col("id").alias(RUN), F.col("state").alias("_initial"))
-    rows = lifecycle.join(initial, RUN, "left")
+    rows = rows.join(initial, RUN, "left")
     ordered = Window.partitionBy(RUN).orderBy(F.col(order_by), F.col(tie))
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    previous = F.coalesce(F.lag("run_state").over(ordered), F.col("_initial"))
+    previous = F.coalesce(F.last("run_state", ignorenulls=True).over(before), F.col("_initial"))
     earlier_final = F.count_if(is_terminal(F.col("run_state"))).over(before)
     closed = is_terminal(F.col("_initial")) | (F.coalesce(earlier_final, F.lit(0)) > 0)
+    accepted = (~closed & F.col("run_state").isNotNull()
+                & ~previous.eqNullSafe(F.col("run_state")))
     return rows.select(
         RUN, "seq", "arrival", "event_type", previous.alias("from_state"),
-        F.col("run_state").alias("to_state"),
-        (~closed & ~previous.eqNullSafe(F.col("run_state"))).alias("accepted"),
-        "timestamp", "terminal")
+        F.col("run_state").alias("to_state"), accepted.alias("accepted"),
+        "timestamp", "terminal", "override", "job_to_state", "finished_at")
 
 
 def highest_seq(events: DataFrame) -> DataFrame:
@@ -79,15 +97,16 @@ def event_cursor(runs: DataFrame, events: DataFrame) -> DataFrame:
                     .alias("last_event_seq")))
 
 
-def _rollup(accepted: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Last state, first timestamp and final timestamp of applied transitions per ``key``."""
+def _rollup(applied: DataFrame, key: str, order: list[str], finish: Column) -> DataFrame:
+    """Last state, first timestamp and last finish time of applied rows per ``key``."""
     position = F.struct(*[F.col(c) for c in order])
-    return accepted.groupBy(key).agg(
+    return applied.groupBy(key).agg(
         F.max(F.struct(position.alias("p"), F.col("to_state").alias("s")))["s"].alias("_state"),
         F.min(F.when(F.col("timestamp").isNotNull(),
                      F.struct(position.alias("p"), F.col("timestamp").alias("t"))))["t"]
         .alias("_first_at"),
-        F.max(F.when(F.col("terminal"), F.col("timestamp"))).alias("_final_at"),
+        F.max(F.when(finish.isNotNull(), F.struct(position.alias("p"), finish.alias("f"))))["f"]
+        .alias("_final_at"),
     )
 
 
@@ -101,7 +120,9 @@ def run_state(runs: DataFrame, transitions: DataFrame, events: DataFrame) -> Dat
     Both per-run rollups are joined to each other first, so the run table is
     joined once.
     """
-    rolled = _rollup(transitions.where(F.col("accepted")), RUN, ["arrival", "seq"])
+    finish = (F.when(F.col("override"), F.col("finished_at"))
+              .when(F.col("terminal"), F.col("timestamp")))
+    rolled = _rollup(transitions.where(F.col("accepted")), RUN, ["arrival", "seq"], finish)
     per_run = highest_seq(events).join(rolled, RUN, "full")
     return (runs.join(per_run, runs["id"] == per_run[RUN], "left")
             .select(
@@ -116,13 +137,20 @@ def job_status(jobs: DataFrame, runs: DataFrame, transitions: DataFrame) -> Data
     """Every job row with status, start and finish moved by the accepted transitions of its runs.
 
     Transitions apply in arrival order until the job is final, so the first
-    final transition to arrive wins. The cut is found with an aggregate (the
+    final transition to arrive wins. A reconciler verdict with a job status
+    applies the same way, whatever the run's verdict did; it never sets the
+    job's times. The cut is found with an aggregate (the
     least final position per job) rather than a window, so a job with very
     many transitions is still combined map-side.
     """
     order = ["arrival", RUN, "seq"]
     position = F.struct(*[F.col(c) for c in order])
-    owned = (transitions.where(F.col("accepted"))
+    for_jobs = (transitions
+                .where((F.col("accepted") & ~F.col("override"))
+                       | (F.col("override") & F.col("job_to_state").isNotNull()))
+                .withColumn("to_state", F.col("job_to_state"))
+                .withColumn("terminal", is_terminal(F.col("job_to_state"))))
+    owned = (for_jobs
              .join(runs.select(F.col("id").alias(RUN), "unified_job_id"), RUN)
              .join(jobs.select(F.col("id").alias("unified_job_id"),
                                F.col("status").alias("_stored")), "unified_job_id")
@@ -131,7 +159,8 @@ def job_status(jobs: DataFrame, runs: DataFrame, transitions: DataFrame) -> Data
            .agg(F.min(position).alias("_cut")))
     applied = (owned.join(cut, "unified_job_id", "left")
                .where(F.col("_cut").isNull() | (position <= F.col("_cut"))))
-    rolled = _rollup(applied, "unified_job_id", order)
+    finish = F.when(~F.col("override") & F.col("terminal"), F.col("timestamp"))
+    rolled = _rollup(applied, "unified_job_id", order, finish)
     moved = {"status": F.coalesce("_state", "status"),
              "started_at": F.coalesce("started_at", "_first_at"),
              "finished_at": F.coalesce("_final_at", "finished_at")}

@@ -237,7 +237,7 @@ def outbox_status_counts(outbox: DataFrame) -> DataFrame:
 
 def late_events_after_end(transitions: DataFrame, new_events: DataFrame) -> DataFrame:
     """Per ended run: new events that arrived after its accepted ending."""
-    ends = (transitions.where(F.col("accepted") & F.col("terminal"))
+    ends = (transitions.where(F.col("accepted") & F.col("terminal") & ~F.col("override"))
             .select(RUN, F.col("event_type").alias("ended_with"),
                     F.col("arrival").alias("_end_arrival")))
     late = new_events.join(ends, RUN).where(F.col("arrival") > F.col("_end_arrival"))

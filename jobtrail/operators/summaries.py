@@ -50,6 +50,9 @@ def events_projected(new_events: DataFrame) -> DataFrame:
 
 def terminal_transitions(transitions: DataFrame) -> DataFrame:
     """Accepted final run transitions counted by resulting status."""
-    return (transitions.where(F.col("accepted") & F.col("to_state").isin(*TERMINAL_STATES))
+    counted = F.col("accepted") & F.col("to_state").isin(*TERMINAL_STATES)
+    if "override" in transitions.columns:
+        counted = counted & ~F.col("override")
+    return (transitions.where(counted)
             .groupBy(F.col("to_state").alias("status"))
             .agg(F.count(F.lit(1)).alias("transitions")))

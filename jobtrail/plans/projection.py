@@ -42,6 +42,9 @@ TRANSITIONS = T.StructType([
     T.StructField("accepted", T.BooleanType()),
     T.StructField("timestamp", T.TimestampType()),
     T.StructField("terminal", T.BooleanType()),
+    T.StructField("override", T.BooleanType()),
+    T.StructField("job_to_state", T.StringType()),
+    T.StructField("finished_at", T.TimestampType()),
 ])
 
 VALID_EVENTS = schemas.JOB_EVENT_FEED
@@ -65,15 +68,18 @@ class Projection:
     ``events`` are valid feed rows (run ids lower-cased); ``runs`` and
     ``jobs`` are the current run and job tables; ``seen_keys`` holds the
     (run, seq) keys projected before, and ``outbox_keys`` the idempotency keys
-    already in the outbox.
+    already in the outbox; ``overrides`` are optional reconciler verdicts
+    (see ``lifecycle.run_transitions``).
     """
 
     def __init__(self, events: DataFrame, tables: Tables, runs: DataFrame | None = None,
                  jobs: DataFrame | None = None, seen_keys: DataFrame | None = None,
                  outbox_keys: DataFrame | None = None,
                  as_of: dt.datetime | str | Column = DEFAULT_AS_OF,
-                 max_attempts: int = routing.DEFAULT_MAX_ATTEMPTS):
+                 max_attempts: int = routing.DEFAULT_MAX_ATTEMPTS,
+                 overrides: DataFrame | None = None):
         self.events = events
+        self.overrides = overrides
         self.tables = tables
         self.runs = runs if runs is not None else tables.execution_runs
         self.jobs = jobs if jobs is not None else tables.unified_jobs
@@ -133,7 +139,7 @@ class Projection:
 
     @cached_property
     def transitions(self) -> DataFrame:
-        return lifecycle.run_transitions(self.lifecycle, self.runs)
+        return lifecycle.run_transitions(self.lifecycle, self.runs, overrides=self.overrides)
 
     @cached_property
     def run_state(self) -> DataFrame:
@@ -180,7 +186,7 @@ class StagedProjection(Projection):
 
     def __init__(self, staged: DataFrame, base: Projection):
         super().__init__(base.events, base.tables, base.runs, base.jobs, base.seen_keys,
-                         base.outbox_keys, base.as_of, base.max_attempts)
+                         base.outbox_keys, base.as_of, base.max_attempts, base.overrides)
         self._staged = staged
 
     @cached_property
@@ -210,11 +216,13 @@ def current_tables(store: BatchStore, tables: Tables, batch: int | None):
 
 def project_batch(store: BatchStore, tables: Tables, feed: DataFrame, batch: int,
                   as_of: dt.datetime | str | Column = DEFAULT_AS_OF,
-                  max_attempts: int = routing.DEFAULT_MAX_ATTEMPTS) -> bool:
+                  max_attempts: int = routing.DEFAULT_MAX_ATTEMPTS,
+                  overrides: DataFrame | None = None) -> bool:
     """Project raw feed rows as batch ``batch`` of ``store``; False if it was committed before.
 
     Reads the last committed batch (or the source tables for the first one),
-    retries the events held back so far, and writes ledger, transitions,
+    retries the events held back so far, applies the batch's reconciler
+    ``overrides`` if any, and writes ledger, transitions,
     quarantine, run state, job status, host summaries, outbox additions and
     the held-back set, then commits them together.
     """
@@ -233,7 +241,8 @@ def project_batch(store: BatchStore, tables: Tables, feed: DataFrame, batch: int
     if previous is not None:
         outbox_keys = outbox_keys.unionByName(
             store.read_appended("outbox_added", previous).select("idempotency_key"))
-    base = Projection(events, tables, runs, jobs, seen, outbox_keys, as_of, max_attempts)
+    base = Projection(events, tables, runs, jobs, seen, outbox_keys, as_of, max_attempts,
+                      overrides)
 
     staged = store.write("ledger", batch, base.staged)
     step = StagedProjection(staged, base)

@@ -116,7 +116,7 @@ def lifecycle_events(spark: SparkSession, location: str) -> DataFrame:
 
 def run_transitions(spark: SparkSession, location: str) -> DataFrame:
     """Accepted or rejected, per new lifecycle event in arrival order."""
-    return _projection(spark, location).transitions.select(
+    return _projection(spark, location).transitions.where(~F.col("override")).select(
         RUN, "seq", "arrival", "event_type", "from_state", "to_state", "accepted")
 
 

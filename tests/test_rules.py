@@ -216,3 +216,47 @@ def test_projection_class_wires_operators(spark, odd):
     p = Projection.of_feed(Tables(spark, odd))
     assert p.ledger.columns == schemas.JOB_EVENTS.fieldNames()
     assert p.new_events.count() == p.ledger.count()
+
+
+def _override_case(spark, feed_rows, verdicts, run_state="running", job_state="running"):
+    runs = runs_df(spark, [(RUN, 7, run_state, 0, None, None)])
+    jobs = spark.createDataFrame([(7, None, "job", job_state, "{}", None, None)],
+                                 schemas.UNIFIED_JOBS)
+    events = feed_df(spark, feed_rows)
+    overrides = spark.createDataFrame(verdicts, schemas.STATE_OVERRIDES)
+    new = ingest.resolve_job(ingest.dedup_events(events), runs)
+    tr = lifecycle.run_transitions(lifecycle.lifecycle_events(new), runs, overrides=overrides)
+    return (tr, lifecycle.run_state(runs, tr, new).first(),
+            lifecycle.job_status(jobs, runs, tr).first())
+
+
+def test_lost_verdict_then_new_start_revives_the_run(spark):
+    tr, run, job = _override_case(
+        spark,
+        [dict(arrival=3, execution_run_id=RUN, seq=2, event_type="JOB_STARTED", timestamp=ts(3))],
+        [(1, RUN.upper(), "lost", "error", ts(1))])
+    assert run.state == "running"
+    assert run.finished_at == ts(1).replace(tzinfo=None)
+    assert job.status == "running"
+    assert [(r.override, r.accepted) for r in tr.orderBy("arrival").collect()] == [
+        (True, True), (False, True)]
+    from jobtrail.operators import summaries
+    assert summaries.terminal_transitions(tr).count() == 0
+
+
+def test_verdict_after_the_ending_changes_nothing(spark):
+    tr, run, job = _override_case(
+        spark,
+        [dict(arrival=1, execution_run_id=RUN, seq=5, event_type="JOB_COMPLETED",
+              timestamp=ts(5))],
+        [(2, RUN, "lost", "error", ts(9))])
+    assert (run.state, run.finished_at) == ("successful", ts(5).replace(tzinfo=None))
+    assert job.status == "successful"
+    notify = routing.notification_occurrences(tr, runs_df(spark, [(RUN, 7, "running", 0, None,
+                                                                  None)]))
+    assert [r.event for r in notify.collect()] == ["success"]
+
+
+def test_job_verdict_applies_without_a_run_state(spark):
+    _, run, job = _override_case(spark, [], [(1, RUN, None, "error", None)])
+    assert run.state == "running" and job.status == "error"
