@@ -15,22 +15,6 @@ from pyspark.sql import functions as F
 
 EVENT_KEY = ["execution_run_id", "seq"]
 
-LEDGER_COLUMNS = [
-    "unified_job_id",
-    "execution_run_id",
-    "seq",
-    "event_type",
-    "host_id",
-    "task_name",
-    "play_name",
-    "event_data",
-    "stdout_snippet",
-    "created_at",
-]
-
-CHUNK_INDEX_COLUMNS = ["execution_run_id", "seq", "storage_key", "byte_length", "created_at"]
-
-
 def _run_jobs(runs: DataFrame) -> DataFrame:
     return runs.select(F.col("id").alias("execution_run_id"), "unified_job_id")
 

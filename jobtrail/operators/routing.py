@@ -109,7 +109,7 @@ def enqueue_deliveries(matches: DataFrame, outbox: DataFrame | None,
                        as_of: dt.datetime | str | Column,
                        max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
     """New pending outbox rows for matches whose idempotency key is not stored yet."""
-    now = as_of_ts = as_timestamp(as_of)
+    now = as_timestamp(as_of)
     rows = matches.withColumn("idempotency_key",
                               idempotency_key(F.col("occurrence_id"), F.col("policy_id")))
     if outbox is not None:
@@ -128,4 +128,4 @@ def enqueue_deliveries(matches: DataFrame, outbox: DataFrame | None,
         now.alias("next_attempt_at"), null_ts.alias("first_attempt_at"),
         null_ts.alias("last_attempt_at"), null_ts.alias("lease_expires_at"),
         null_ts.alias("delivered_at"), null_ts.alias("failed_at"),
-        as_of_ts.alias("updated_at"), as_of_ts.alias("created_at"))
+        now.alias("updated_at"), now.alias("created_at"))

@@ -235,8 +235,13 @@ def project_batch(store: BatchStore, tables: Tables, feed: DataFrame, batch: int
     held = store.read_snapshot("held_back", previous) if previous is not None else None
     events = valid if held is None else held.unionByName(valid.select(*held.columns))
     runs, jobs = current_tables(store, tables, previous)
-    seen = (store.read_appended("ledger", previous).select("execution_run_id", "seq")
-            if previous is not None else None)
+    seen = None
+    if previous is not None:
+        # Only keys of runs present in this batch can collide; the semi-join lets
+        # the planner filter the stored keys map-side when the batch is small.
+        seen = (store.read_appended("ledger", previous).select("execution_run_id", "seq")
+                .join(events.select("execution_run_id").distinct(), "execution_run_id",
+                      "left_semi"))
     outbox_keys = tables.notification_deliveries.select("idempotency_key")
     if previous is not None:
         outbox_keys = outbox_keys.unionByName(

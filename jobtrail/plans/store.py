@@ -16,7 +16,6 @@ Paths may be on any Hadoop file system the cluster shares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
@@ -100,6 +99,3 @@ def overlay(stored: DataFrame | None, source: DataFrame, key: str = "id") -> Dat
     stored = stored.select(*source.columns)
     return stored.unionByName(source.join(stored.select(key), key, "left_anti"))
 
-
-def with_lit(df: DataFrame, **values) -> DataFrame:
-    return df.withColumns({k: F.lit(v) for k, v in values.items()})
