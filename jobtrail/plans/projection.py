@@ -252,14 +252,29 @@ def project_batch(store: BatchStore, tables: Tables, feed: DataFrame, batch: int
     staged = store.write("ledger", batch, base.staged)
     step = StagedProjection(staged, base)
     step.transitions = store.write("transitions", batch, step.transitions)
+    # Only runs, jobs and (job, host) pairs this batch touched are recomputed;
+    # the new snapshots are the stored ones with those rows replaced.
+    touched_runs = (step.new_events.select("execution_run_id")
+                    .unionByName(step.transitions.select("execution_run_id")).distinct()
+                    .withColumnRenamed("execution_run_id", "id"))
+    runs_touched = runs.join(touched_runs, "id", "left_semi")
+    jobs_touched = jobs.join(
+        runs_touched.select(F.col("unified_job_id").alias("id")).distinct(), "id", "left_semi")
+    run_rows = overlay(lifecycle.run_state(runs_touched, step.transitions, step.new_events), runs)
+    job_rows = overlay(lifecycle.job_status(jobs_touched, runs_touched, step.transitions), jobs)
     stored_summary = (store.read_snapshot("job_host_summaries", previous)
                       if previous is not None else None)
-    summary = (step.host_summary if stored_summary is None
-               else summaries.merge_host_summary(stored_summary, step.host_summary))
+    delta = step.host_summary
+    summary = delta
+    if stored_summary is not None:
+        hit = stored_summary.join(delta.select(*summaries.SUMMARY_KEY), summaries.SUMMARY_KEY,
+                                  "left_semi")
+        summary = overlay(summaries.merge_host_summary(hit, delta), stored_summary,
+                          summaries.SUMMARY_KEY)
     # The remaining tables depend only on the written ledger and transitions;
     # they are independent Spark jobs, submitted together.
     writes = {"quarantine": quarantined, "held_back": step.held_back,
-              "execution_runs": step.run_state, "unified_jobs": step.job_status,
+              "execution_runs": run_rows, "unified_jobs": job_rows,
               "job_host_summaries": summary, "outbox_added": step.enqueued}
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for done in [pool.submit(store.write, name, batch, df) for name, df in writes.items()]:

@@ -91,11 +91,16 @@ class BatchStore:
         return self.spark.read.schema(self.schemas[name]).parquet(*paths)
 
 
-def overlay(stored: DataFrame | None, source: DataFrame, key: str = "id") -> DataFrame:
-    """Rows this job keeps (``stored``) in place of the source's rows of the same key,
-    plus the source's rows it does not hold yet (for example newly registered runs)."""
+def overlay(stored: DataFrame | None, source: DataFrame, key: str | list[str] = "id") -> DataFrame:
+    """Rows of ``stored`` in place of the source's rows of the same key, plus the
+    source's rows it does not hold (for example newly registered runs).
+
+    When ``stored`` is small (a batch's changed rows), the planner broadcasts its
+    keys, so the source rows are copied map-side without a shuffle.
+    """
     if stored is None:
         return source
+    keys = [key] if isinstance(key, str) else list(key)
     stored = stored.select(*source.columns)
-    return stored.unionByName(source.join(stored.select(key), key, "left_anti"))
+    return stored.unionByName(source.join(stored.select(*keys), keys, "left_anti"))
 
