@@ -84,8 +84,7 @@ class Projection:
         self.runs = runs if runs is not None else tables.execution_runs
         self.jobs = jobs if jobs is not None else tables.unified_jobs
         self.seen_keys = seen_keys
-        self.outbox_keys = (outbox_keys if outbox_keys is not None
-                            else tables.notification_deliveries.select("idempotency_key"))
+        self._outbox_keys = outbox_keys
         self.as_of = as_of
         self.max_attempts = max_attempts
 
@@ -171,6 +170,13 @@ class Projection:
                                       self.tables.notification_policies,
                                       self.tables.notification_templates)
 
+    @cached_property
+    def outbox_keys(self) -> DataFrame:
+        """Idempotency keys already in the outbox (read only when enqueueing)."""
+        if self._outbox_keys is not None:
+            return self._outbox_keys
+        return self.tables.notification_deliveries.select("idempotency_key")
+
     @cached_property
     def enqueued(self) -> DataFrame:
         return routing.enqueue_deliveries(self.matches, self.outbox_keys, self.as_of,
@@ -186,7 +192,7 @@ class StagedProjection(Projection):
 
     def __init__(self, staged: DataFrame, base: Projection):
         super().__init__(base.events, base.tables, base.runs, base.jobs, base.seen_keys,
-                         base.outbox_keys, base.as_of, base.max_attempts, base.overrides)
+                         base._outbox_keys, base.as_of, base.max_attempts, base.overrides)
         self._staged = staged
 
     @cached_property
