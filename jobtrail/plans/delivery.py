@@ -17,6 +17,7 @@ of distinct due times.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -65,13 +66,17 @@ def run_pass(outbox: DataFrame, targets: DataFrame, sender: ob.Sender, as_of: Co
                   ob.SEND_RESULT_SCHEMA)
     outcomes = ob.classify_outcomes(sent, sending.where(~F.col("available")))
     settled = ob.settle_deliveries(claimed, outcomes, now)
-    attempts = _write(expired.unionByName(ob.settled_attempts(claimed, outcomes, now)),
-                      f"{folder}/attempts", schemas.NOTIFICATION_DELIVERY_ATTEMPTS)
     exhausted = claimed.where(F.col("status") == "failed")
     changed = settled.unionByName(exhausted.select(*ob.OUTBOX_COLUMNS))
-    new_outbox = _write(ob.replace_rows(outbox, changed), f"{folder}/outbox",
-                        schemas.NOTIFICATION_DELIVERIES)
-    return PassResult(new_outbox, attempts, claimed, sent, outcomes)
+    # Attempt history and new outbox depend only on the stored claims and
+    # results; they are independent jobs, written together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        attempts = pool.submit(
+            _write, expired.unionByName(ob.settled_attempts(claimed, outcomes, now)),
+            f"{folder}/attempts", schemas.NOTIFICATION_DELIVERY_ATTEMPTS)
+        new_outbox = pool.submit(_write, ob.replace_rows(outbox, changed), f"{folder}/outbox",
+                                 schemas.NOTIFICATION_DELIVERIES)
+        return PassResult(new_outbox.result(), attempts.result(), claimed, sent, outcomes)
 
 
 def delivery_pass(outbox: DataFrame, targets: DataFrame, sender: ob.Sender,
