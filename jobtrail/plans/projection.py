@@ -49,6 +49,13 @@ TRANSITIONS = T.StructType([
 
 VALID_EVENTS = schemas.JOB_EVENT_FEED
 
+# Counters a batch publishes: events projected, and accepted final transitions by status.
+METRICS = T.StructType([
+    T.StructField("metric", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("value", T.LongType()),
+])
+
 # Tables of a projection store and their schemas.
 PROJECTION_TABLES = {
     "ledger": STAGED_EVENTS,
@@ -59,6 +66,7 @@ PROJECTION_TABLES = {
     "unified_jobs": schemas.UNIFIED_JOBS,
     "job_host_summaries": schemas.JOB_HOST_SUMMARIES,
     "outbox_added": schemas.NOTIFICATION_DELIVERIES,
+    "metrics": METRICS,
 }
 
 
@@ -279,7 +287,13 @@ def project_batch(store: BatchStore, tables: Tables, feed: DataFrame, batch: int
                           summaries.SUMMARY_KEY)
     # The remaining tables depend only on the written ledger and transitions;
     # they are independent Spark jobs, submitted together.
-    writes = {"quarantine": quarantined, "held_back": step.held_back,
+    counters = summaries.events_projected(staged).select(
+        F.lit("events_projected").alias("metric"), F.lit(None).cast("string").alias("status"),
+        F.col("events_projected").alias("value")).unionByName(
+        summaries.terminal_transitions(step.transitions).select(
+            F.lit("terminal_transitions").alias("metric"), "status",
+            F.col("transitions").alias("value")))
+    writes = {"quarantine": quarantined, "held_back": step.held_back, "metrics": counters,
               "execution_runs": run_rows, "unified_jobs": job_rows,
               "job_host_summaries": summary, "outbox_added": step.enqueued}
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
@@ -321,6 +335,11 @@ class ProjectionOutput:
         summary = self.store.read_snapshot("job_host_summaries")
         return summary if summary is not None else self.store.empty("job_host_summaries")
 
+    def metrics(self) -> DataFrame:
+        """Counters summed over every committed batch, exact across restarts."""
+        return (self.store.read_appended("metrics").groupBy("metric", "status")
+                .agg(F.sum("value").cast("bigint").alias("value")))
+
     def outbox_added(self) -> DataFrame:
         return self.store.read_appended("outbox_added")
 
