@@ -44,3 +44,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession, *packages: str) -> str:
+    """Zip the named importable packages (default: ``jobtrail``) and add the archive to
+    every Python worker's path, as ``--py-files`` would; returns the archive path.
+
+    Python code that Spark runs on workers (the delivery sender) is pickled by
+    reference, so workers must be able to import the modules it comes from.
+    """
+    import importlib
+    import os
+    import tempfile
+    import zipfile
+
+    names = packages or ("jobtrail",)
+    archive = os.path.join(tempfile.mkdtemp(prefix="run-"), "packages.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for name in names:
+            folder = os.path.dirname(importlib.import_module(name).__file__)
+            base = os.path.dirname(folder)
+            for root, _, files in os.walk(folder):
+                for f in files:
+                    if f.endswith(".py"):
+                        path = os.path.join(root, f)
+                        zf.write(path, os.path.relpath(path, base))
+    spark.sparkContext.addPyFile(archive)
+    return archive
