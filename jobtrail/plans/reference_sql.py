@@ -494,9 +494,39 @@ SELECT s.id, s.state AS state_by_arrival, coalesce(q.state, q.initial_state) AS
 FROM run_state s JOIN seq_final q ON q.execution_run_id = s.id
 WHERE s.state IS DISTINCT FROM coalesce(q.state, q.initial_state)""")
 
-# Every statement above, by the name of the query it states.
+# Rows the outbox gains, in the columns a stream of enqueued rows reports.
+ENQUEUED_ROWS_SQL = f"""
+SELECT idempotency_key, notification_policy_id, notification_template_id, event, occurrence_id,
+       subject_id, subject_name, subject_kind, status
+FROM ({ENQUEUE_DELIVERIES_SQL})
+"""
+
+# Events projected and accepted final transitions by status, as published counters.
+PROJECTION_COUNTERS_SQL = _with(_TRANSITIONS, """
+SELECT 'events_projected' AS metric, CAST(NULL AS VARCHAR) AS status, count(*) AS value
+FROM new_events
+UNION ALL
+SELECT 'terminal_transitions', to_state, count(*) FROM transitions
+WHERE accepted AND to_state IN ('successful', 'failed', 'canceled') GROUP BY to_state""")
+
+# Statements by the name of the batch query in ``jobtrail.plans.queries`` they state.
 REFERENCE_SQL = {
     name[: -len("_SQL")].lower(): value
     for name, value in dict(globals()).items()
     if name.endswith("_SQL") and isinstance(value, str)
+    and name not in ("ENQUEUED_ROWS_SQL", "PROJECTION_COUNTERS_SQL")
+}
+# Batch jobs whose returned table equals a single-pass query.
+REFERENCE_SQL["project_event_feed"] = EVENT_LEDGER_SQL
+REFERENCE_SQL["index_log_chunks"] = LOG_CHUNK_INDEX_SQL
+
+# Streaming jobs in ``jobtrail.streaming.projection``: after the whole feed their
+# tables equal the single-pass ones.
+STREAMING_REFERENCE_SQL = {
+    "project_stream": RUN_STATE_SQL,
+    "stream_host_summary": HOST_SUMMARY_SQL,
+    "stream_job_status": JOB_STATUS_SQL,
+    "stream_enqueue_deliveries": ENQUEUED_ROWS_SQL,
+    "stream_events_projected": PROJECTION_COUNTERS_SQL,
+    "stream_log_chunk_index": LOG_CHUNK_INDEX_SQL,
 }
