@@ -168,26 +168,41 @@ def orphan_chunks(chunk_index: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def unresolved_run_backlog(held_back: DataFrame) -> DataFrame:
-    """Per unknown run: held rows, distinct seqs, lifecycle rows and arrival span."""
-    return held_back.groupBy(RUN).agg(
-        F.count(F.lit(1)).alias("held_rows"),
-        F.countDistinct("seq").alias("distinct_seqs"),
-        F.count_if(F.col("event_type").isin(*LIFECYCLE_RUN_STATES)).alias("lifecycle_rows"),
-        F.min("arrival").alias("first_arrival"), F.max("arrival").alias("last_arrival"))
+    """Per unknown run: held rows, distinct seqs, lifecycle rows and arrival span.
+
+    Rows are first combined per (run, seq), which spreads a hot run over many
+    tasks, and then per run with partial aggregation.
+    """
+    per_key = held_back.groupBy(RUN, "seq").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("event_type").isin(*LIFECYCLE_RUN_STATES)).alias("_lifecycle"),
+        F.min("arrival").alias("_first"), F.max("arrival").alias("_last"))
+    return per_key.groupBy(RUN).agg(
+        F.sum("_rows").cast("bigint").alias("held_rows"),
+        F.count("seq").alias("distinct_seqs"),
+        F.sum("_lifecycle").cast("bigint").alias("lifecycle_rows"),
+        F.min("_first").alias("first_arrival"), F.max("_last").alias("last_arrival"))
 
 
 def daily_run_outcomes(run_state: DataFrame) -> DataFrame:
-    """Per UTC day and final state: runs that finished and their distinct jobs."""
+    """Per UTC day and final state: runs that finished and their distinct jobs.
+
+    Each (day, state) group is large, so runs are first combined per job, then
+    per group; no group's distinct jobs meet in one task.
+    """
     finished = run_state.where(is_terminal(F.col("state")) & F.col("finished_at").isNotNull())
-    return (finished.groupBy(utc_day(F.col("finished_at")).alias("day"), "state")
-            .agg(F.count(F.lit(1)).alias("runs"),
-                 F.countDistinct("unified_job_id").alias("jobs")))
+    per_job = (finished.groupBy(utc_day(F.col("finished_at")).alias("day"), "state",
+                                "unified_job_id")
+               .agg(F.count(F.lit(1)).alias("_runs")))
+    return per_job.groupBy("day", "state").agg(
+        F.sum("_runs").cast("bigint").alias("runs"), F.count("unified_job_id").alias("jobs"))
 
 
 def policy_coverage(matches: DataFrame, policies: DataFrame) -> DataFrame:
     """Per policy: occurrences matched and distinct jobs among them; zero when it never fires."""
-    fired = matches.groupBy("policy_id").agg(
-        F.count(F.lit(1)).alias("matches"), F.countDistinct("unified_job_id").alias("jobs"))
+    per_job = matches.groupBy("policy_id", "unified_job_id").agg(F.count(F.lit(1)).alias("_n"))
+    fired = per_job.groupBy("policy_id").agg(
+        F.sum("_n").cast("bigint").alias("matches"), F.count("unified_job_id").alias("jobs"))
     return (policies.select(F.col("id").alias("policy_id"), "resource_type", "event")
             .join(fired, "policy_id", "left")
             .select("policy_id", "resource_type", "event",
