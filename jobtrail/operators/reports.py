@@ -306,3 +306,21 @@ def distinct_hosts_per_template(resolved_hosts: DataFrame, jobs: DataFrame,
             .select("job_template_id", "events",
                     F.least(F.col("_estimate"), F.col("events")).cast("double")
                     .alias("hosts_estimate")))
+
+
+def template_outcome_rates(run_state: DataFrame, jobs: DataFrame,
+                           job_templates: DataFrame) -> DataFrame:
+    """Per job template: finished runs by final state and the share that did not succeed.
+
+    Runs count when their state is final; the template is that of the run's job
+    (null when the job has none). Counts are partial aggregations per template.
+    """
+    finished = (run_state.where(is_terminal(F.col("state")))
+                .select(F.col("unified_job_id").alias("job_id"), "state")
+                .join(job_template_of_jobs(jobs, job_templates), "job_id", "left"))
+    counts = finished.groupBy("job_template_id").agg(
+        F.count(F.lit(1)).alias("runs"),
+        *[F.count_if(F.col("state") == s).alias(s) for s in TERMINAL_STATES])
+    return counts.withColumn(
+        "failure_rate",
+        ((F.col("failed") + F.col("canceled")) / F.col("runs")).cast("double"))

@@ -358,3 +358,9 @@ def index_log_chunks(spark: SparkSession, location: str, output: str | None = No
     store = chunk_store(spark, output or scratch_folder(spark, "chunk-index"))
     index_batch(store, Tables(spark, location).log_chunk_feed, next_batch(store))
     return store.read_appended("chunk_index")
+
+
+def template_outcome_rates(spark: SparkSession, location: str) -> DataFrame:
+    """Finished runs per job template by final state, with the share that did not succeed."""
+    p = _projection(spark, location)
+    return reports.template_outcome_rates(p.run_state, p.jobs, p.tables.job_templates)

@@ -494,6 +494,21 @@ SELECT s.id, s.state AS state_by_arrival, coalesce(q.state, q.initial_state) AS
 FROM run_state s JOIN seq_final q ON q.execution_run_id = s.id
 WHERE s.state IS DISTINCT FROM coalesce(q.state, q.initial_state)""")
 
+TEMPLATE_OUTCOME_RATES_SQL = _with(_RUN_STATE, """
+SELECT l.job_template_id, count(*) AS runs,
+       count(*) FILTER (WHERE s.state = 'successful') AS successful,
+       count(*) FILTER (WHERE s.state = 'failed') AS failed,
+       count(*) FILTER (WHERE s.state = 'canceled') AS canceled,
+       CAST(count(*) FILTER (WHERE s.state IN ('failed', 'canceled')) AS DOUBLE) / count(*)
+         AS failure_rate
+FROM run_state s
+LEFT JOIN unified_jobs j ON j.id = s.unified_job_id
+LEFT JOIN (SELECT unified_job_template_id, min(id) AS job_template_id FROM job_templates
+           WHERE unified_job_template_id IS NOT NULL GROUP BY 1) l
+  ON l.unified_job_template_id = j.unified_job_template_id
+WHERE s.state IN ('successful', 'failed', 'canceled')
+GROUP BY l.job_template_id""")
+
 # Rows the outbox gains, in the columns a stream of enqueued rows reports.
 ENQUEUED_ROWS_SQL = f"""
 SELECT idempotency_key, notification_policy_id, notification_template_id, event, occurrence_id,
