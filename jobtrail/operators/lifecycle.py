@@ -7,6 +7,8 @@ new lifecycle events in arrival order::
     closed   = initial_state is final OR an earlier event targets a final state
     accepted = NOT closed AND previous <> to_state
 
+Once closed, the state before an event is the final state the run closed in.
+
 Only lifecycle rows (four event types, a small share of the feed) enter the
 per-run window; the bulk of the feed never reaches it.
 """
@@ -68,12 +70,17 @@ def run_transitions(lifecycle: DataFrame, runs: DataFrame, order_by: str = "arri
     ordered = Window.partitionBy(RUN).orderBy(F.col(order_by), F.col(tie))
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     previous = F.coalesce(F.last("run_state", ignorenulls=True).over(before), F.col("_initial"))
-    earlier_final = F.count_if(is_terminal(F.col("run_state"))).over(before)
-    closed = is_terminal(F.col("_initial")) | (F.coalesce(earlier_final, F.lit(0)) > 0)
+    final_target = F.when(is_terminal(F.col("run_state")), F.col("run_state"))
+    closing = F.first(final_target, ignorenulls=True).over(before)
+    stored_final = is_terminal(F.col("_initial"))
+    closed = stored_final | closing.isNotNull()
     accepted = (~closed & F.col("run_state").isNotNull()
                 & ~previous.eqNullSafe(F.col("run_state")))
+    # Once closed, the state before any later event is the state the run closed in.
+    from_state = (F.when(stored_final, F.col("_initial")).when(closing.isNotNull(), closing)
+                  .otherwise(previous))
     return rows.select(
-        RUN, "seq", "arrival", "event_type", previous.alias("from_state"),
+        RUN, "seq", "arrival", "event_type", from_state.alias("from_state"),
         F.col("run_state").alias("to_state"), accepted.alias("accepted"),
         "timestamp", "terminal", "override", "job_to_state", "finished_at")
 

@@ -41,16 +41,22 @@ lifecycle AS (
 ),
 ordered AS (
   SELECT l.*, r.state AS initial_state,
-         coalesce(lag(l.run_state) OVER w, r.state) AS from_state,
-         coalesce(sum(CASE WHEN l.run_state IN ('successful', 'failed', 'canceled') THEN 1 ELSE 0 END)
-                  OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier_final
+         coalesce(lag(l.run_state) OVER w, r.state) AS previous,
+         first_value(CASE WHEN l.run_state IN ('successful', 'failed', 'canceled') THEN l.run_state END
+                     IGNORE NULLS)
+           OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS closing
   FROM lifecycle l LEFT JOIN execution_runs r ON r.id = l.execution_run_id
   WINDOW w AS (PARTITION BY l.execution_run_id ORDER BY l.arrival, l.seq)
 ),
 transitions AS (
-  SELECT execution_run_id, seq, arrival, event_type, from_state, run_state AS to_state,
-         NOT (coalesce(initial_state IN ('successful', 'failed', 'canceled'), false) OR earlier_final > 0)
-           AND from_state IS DISTINCT FROM run_state AS accepted,
+  SELECT execution_run_id, seq, arrival, event_type,
+         CASE WHEN coalesce(initial_state IN ('successful', 'failed', 'canceled'), false)
+              THEN initial_state
+              WHEN closing IS NOT NULL THEN closing ELSE previous END AS from_state,
+         run_state AS to_state,
+         NOT (coalesce(initial_state IN ('successful', 'failed', 'canceled'), false)
+              OR closing IS NOT NULL)
+           AND previous IS DISTINCT FROM run_state AS accepted,
          "timestamp", terminal
   FROM ordered
 )"""

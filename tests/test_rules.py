@@ -260,3 +260,24 @@ def test_verdict_after_the_ending_changes_nothing(spark):
 def test_job_verdict_applies_without_a_run_state(spark):
     _, run, job = _override_case(spark, [], [(1, RUN, None, "error", None)])
     assert run.state == "running" and job.status == "error"
+
+
+def test_state_before_an_event_after_the_ending_is_the_final_state(spark):
+    """Stored successful, then a start and a failure: both rejected, both from successful.
+    Open run: completion, then a failure and a start, both from successful."""
+    events = [dict(arrival=1, execution_run_id=RUN, seq=1, event_type="JOB_STARTED"),
+              dict(arrival=2, execution_run_id=RUN, seq=2, event_type="JOB_FAILED")]
+    runs = runs_df(spark, [(RUN, 7, "successful", 0, None, None)])
+    new = ingest.resolve_job(ingest.dedup_events(feed_df(spark, events)), runs)
+    got = lifecycle.run_transitions(lifecycle.lifecycle_events(new), runs).orderBy("arrival")
+    assert [(r.from_state, r.accepted) for r in got.collect()] == [
+        ("successful", False), ("successful", False)]
+    events = [dict(arrival=1, execution_run_id=RUN, seq=1, event_type="JOB_COMPLETED"),
+              dict(arrival=2, execution_run_id=RUN, seq=2, event_type="JOB_FAILED"),
+              dict(arrival=3, execution_run_id=RUN, seq=3, event_type="JOB_STARTED")]
+    runs = runs_df(spark, [(RUN, 7, "running", 0, None, None)])
+    new = ingest.resolve_job(ingest.dedup_events(feed_df(spark, events)), runs)
+    got = lifecycle.run_transitions(lifecycle.lifecycle_events(new), runs).orderBy("arrival")
+    assert [(r.from_state, r.to_state, r.accepted) for r in got.collect()] == [
+        ("running", "successful", True), ("successful", "failed", False),
+        ("successful", "running", False)]
