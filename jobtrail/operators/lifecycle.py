@@ -9,8 +9,10 @@ new lifecycle events in arrival order::
 
 Once closed, the state before an event is the final state the run closed in.
 
-Only lifecycle rows (four event types, a small share of the feed) enter the
-per-run window; the bulk of the feed never reaches it.
+Without reconciler verdicts this needs no window at all (see
+``_closed_form_transitions``); with them, a per-run window over lifecycle rows
+and verdicts applies the rule row by row. The bulk of the feed never reaches
+either.
 """
 
 from __future__ import annotations
@@ -67,6 +69,8 @@ def run_transitions(lifecycle: DataFrame, runs: DataFrame, order_by: str = "arri
             "finished_at"))
     initial = runs.select(F.col("id").alias(RUN), F.col("state").alias("_initial"))
     rows = rows.join(initial, RUN, "left")
+    if overrides is None:
+        return _closed_form_transitions(rows, order_by, tie)
     ordered = Window.partitionBy(RUN).orderBy(F.col(order_by), F.col(tie))
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     previous = F.coalesce(F.last("run_state", ignorenulls=True).over(before), F.col("_initial"))
@@ -85,6 +89,35 @@ def run_transitions(lifecycle: DataFrame, runs: DataFrame, order_by: str = "arri
         "timestamp", "terminal", "override", "job_to_state", "finished_at")
 
 
+def _closed_form_transitions(rows: DataFrame, order_by: str, tie: str) -> DataFrame:
+    """The acceptance rule without a window, for lifecycle rows only.
+
+    Before a run's first final-target event every lifecycle target is
+    ``running``, so only the first row can move the run to running, the first
+    final row closes it, and every later row is rejected. Two per-run partial
+    aggregates (first position, closing row) joined back to the rows decide
+    each row, so a run with a huge number of lifecycle events is combined
+    map-side and split by adaptive skew handling instead of sorted in one task.
+    """
+    position = F.struct(F.col(order_by).alias("a"), F.col(tie).alias("b"))
+    per_run = rows.groupBy(RUN).agg(
+        F.min(position).alias("_first"),
+        F.min(F.when(F.col("terminal"), F.struct(position.alias("p"),
+                                                 F.col("run_state").alias("s")))).alias("_cut"))
+    joined = rows.join(per_run, RUN)
+    stored_final = is_terminal(F.col("_initial"))
+    after_cut = F.col("_cut").isNotNull() & (position > F.col("_cut.p"))
+    from_state = (F.when(stored_final, F.col("_initial"))
+                  .when(after_cut, F.col("_cut.s"))
+                  .when(position == F.col("_first"), F.col("_initial"))
+                  .otherwise(F.lit(LIFECYCLE_RUN_STATES["JOB_STARTED"])))
+    accepted = ~stored_final & ~after_cut & ~from_state.eqNullSafe(F.col("run_state"))
+    return joined.select(
+        RUN, "seq", "arrival", "event_type", from_state.alias("from_state"),
+        F.col("run_state").alias("to_state"), accepted.alias("accepted"),
+        "timestamp", "terminal", "override", "job_to_state", "finished_at")
+
+
 def highest_seq(events: DataFrame) -> DataFrame:
     """Per run: the greatest ``seq`` among ``events``.
 

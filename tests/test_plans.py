@@ -59,3 +59,9 @@ def test_policy_match_is_an_equi_join_on_three_keys(spark, sf001):
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert re.search(r"HashJoin[^\n]*\n[^\n]*Left keys \[3\]", plan) or \
         re.search(r"Left keys \[3\]", plan)
+
+
+def test_transitions_need_no_ordered_window(spark, sf001):
+    plan = plan_of(queries.run_transitions(spark, sf001), "simple")
+    assert "lag(" not in plan and "first(" not in plan and "last(" not in plan
+    assert "partial_min" in plan
