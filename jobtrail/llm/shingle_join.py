@@ -18,6 +18,8 @@ of them cheaply at first, goes in three steps:
 
 Texts with equal sets are compared as one, so exact copies cost nothing. Where a tile holds
 many similar texts, only links that join separate groups are kept, never all pairs.
+A task holds the distinct texts of one tile, and then of one group that bit counts left
+together, at a time.
 """
 
 from __future__ import annotations
@@ -61,6 +63,12 @@ def shingle_sets(block: TextBlock, words_each: int) -> tuple[np.ndarray, np.ndar
     return values[new], np.concatenate([[0], np.cumsum(new)])[bounds]
 
 
+def _set_names(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One number per set; equal sets have equal numbers."""
+    total = np.concatenate([[np.uint64(0)], np.cumsum(scramble(values), dtype=np.uint64)])
+    return scramble(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
+
+
 def largest_equal(percent: int) -> int:
     """Up to how many values two sets can have in total if a single difference makes them too unlike."""
     return 99 // (100 - percent)
@@ -199,8 +207,7 @@ def _scan(words_each: int, limit: int) -> Callable:
             for block in text_blocks(batch.column("text")):
                 values, bounds = shingle_sets(block, words_each)
                 sizes = np.diff(bounds)
-                total = np.concatenate([[np.uint64(0)], np.cumsum(scramble(values), dtype=np.uint64)])
-                nodes = scramble(total[bounds[1:]] - total[bounds[:-1]] + sizes.astype(np.uint64))
+                nodes = _set_names(values, bounds)
                 bitmaps, at = parity_bitmaps(values, bounds, bitmap_widths(sizes))
                 raw = bitmaps.tobytes()
                 keys, owners = tile_keys(values, bounds, limit)
@@ -213,7 +220,7 @@ def _scan(words_each: int, limit: int) -> Callable:
                     maps.append(raw[at[i]:at[i + 1]] if new else None)
                     tiles.append(keys[cut[i]:cut[i + 1]] if new else None)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(block.first, block.rows), pa.array(sizes, pa.int64()), pa.array(nodes.view(np.int64)),
+                    [batch.column("doc_id").slice(block.first, block.rows), pa.array(sizes, pa.int64()), pa.array(nodes),
                      pa.array(maps, pa.binary()), pa.array(tiles, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "bitmap", "tiles"])
     return scan
 
@@ -236,22 +243,15 @@ def _by_bitmap(percent: int) -> Callable:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_group(batches, "tile"):
             tile, node, sizes = (table.column(c).to_numpy() for c in ("tile", "node", "n_shingles"))
-            bitmaps, groups, members = table.column("bitmap").to_pylist(), [], []
+            bitmaps, a, b = table.column("bitmap").to_pylist(), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             runs = _runs(tile).tolist()
             for low, high in zip(runs[:-1], runs[1:]):
                 labels = candidate_groups(sizes[low:high], bitmaps[low:high], percent)
-                if high - low == 2 and labels[0] != labels[1]:
-                    continue
-                order = np.argsort(labels, kind="stable")
-                cuts = _runs(labels[order])
-                for a, b in zip(cuts[:-1], cuts[1:]):
-                    if b - a > 1:
-                        own = node[low:high][order[a:b]]
-                        name = scramble(scramble(own.view(np.uint64)).sum(dtype=np.uint64, keepdims=True)).view(np.int64)
-                        groups.append(np.repeat(name, len(own)))
-                        members.append(own)
-            if groups:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(groups)), pa.array(np.concatenate(members))], ["tile", "node"])
+                joined = np.flatnonzero(labels != np.arange(high - low))
+                if len(joined):
+                    a.append(node[low + labels[joined]])
+                    b.append(node[low + joined])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
     return compare
 
 
@@ -272,11 +272,12 @@ def _by_intersection(percent: int) -> Callable:
 def _sets_of(words_each: int) -> Callable:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
             for block in text_blocks(batch.column("text")):
                 values, bounds = shingle_sets(block, words_each)
-                found += [values[low:high].tobytes() for low, high in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "shingles"])
+                found = [values[low:high].tobytes() for low, high in zip(bounds[:-1], bounds[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("root").slice(block.first, block.rows), pa.array(_set_names(values, bounds)),
+                     pa.array(np.diff(bounds), pa.int64()), pa.array(found, pa.binary())], ["tile", "node", "size", "shingles"])
     return sets
 
 
@@ -298,13 +299,11 @@ def similar_groups(documents: DataFrame, words_each: int = 5, percent: int = 80)
               .mapInArrow(_shared, "tile long, node long").distinct())
     shared = stored(shared, "shared-tiles")
     known = facts.filter("bitmap IS NOT NULL").select("node", "doc_id", "n_shingles", "bitmap").dropDuplicates(["node"])
-    likely = stored(shared.join(known.drop("doc_id"), "node").repartition("tile").sortWithinPartitions("tile", "n_shingles", "node")
-                    .mapInArrow(_by_bitmap(percent), "tile long, node long").distinct(), "likely-links")
-    # Only texts that may have a link are read again for their sets.
-    wanted = known.select("node", "doc_id", "n_shingles").join(likely.select("node").distinct(), "node")
-    sets = (texts.join(wanted.select("node", "doc_id"), "doc_id").select("node", "text")
-            .mapInArrow(_sets_of(words_each), "node long, shingles binary"))
-    links = (likely.join(sets, "node").withColumn("size", F.octet_length("shingles"))
+    likely = connected_components(shared.join(known.drop("doc_id"), "node").repartition("tile").sortWithinPartitions("tile", "n_shingles", "node")
+                                  .mapInArrow(_by_bitmap(percent), "a long, b long"))
+    # What bit counts do not keep apart is compared exactly, each text once. Only these texts are read again.
+    wanted = stored(known.select("node", "doc_id").join(likely, "node").select("root", "doc_id"), "likely-links")
+    links = (texts.join(wanted, "doc_id").mapInArrow(_sets_of(words_each), "tile long, node long, size long, shingles binary")
              .repartition("tile").sortWithinPartitions("tile", "size", "node")
              .mapInArrow(_by_intersection(percent), "a long, b long"))
     roots = connected_components(links)
