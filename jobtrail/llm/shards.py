@@ -132,11 +132,11 @@ def minimax_cuts(groups: DataFrame, shards: int) -> list[int]:
     return [lasts[bisect_right(ends, cut) - 1] if cut else -(1 << 63) for cut in cuts]
 
 
-def _shard(cuts: list[int], key: Column) -> Column:
-    shard = F.lit(0)
+def _shard(alone: list[int], cuts: list[int], key: Column) -> Column:
+    shard = F.lit(len(alone))
     for cut in cuts:
         shard = shard + (key > F.lit(cut)).cast("int")
-    return shard
+    return F.coalesce(*[F.when(key == own, F.lit(i)) for i, own in enumerate(alone)], shard)
 
 
 def _facts(documents: DataFrame) -> DataFrame:
@@ -146,15 +146,23 @@ def _facts(documents: DataFrame) -> DataFrame:
         F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("key")), "shard-facts")
 
 
-def _cuts(facts: DataFrame, shards: int) -> list[int]:
-    return minimax_cuts(stored(facts.groupBy("key").agg(F.sum("size").alias("size")), "shard-groups"), shards)
+def _cuts(facts: DataFrame, shards: int) -> tuple[list[int], list[int]]:
+    """Groups that get a shard of their own, and the cuts between the other groups.
+
+    A group above an even share of the total needs a shard for itself; there are fewer of
+    them than shards.
+    """
+    groups = stored(facts.groupBy("key").agg(F.sum("size").alias("size")), "shard-groups")
+    total = groups.agg(F.sum("size")).first()[0] or 0
+    alone = [r.key for r in groups.filter(F.col("size") * shards > total).orderBy(F.desc("size"), "key").collect()]
+    return alone, minimax_cuts(groups.filter(~F.col("key").isin(alone)) if alone else groups, shards - len(alone))
 
 
 def add_shards(documents: DataFrame, shards: int = 24) -> DataFrame:
     """``documents`` with a column ``shard``; one that they have already is replaced."""
-    cuts = _cuts(_facts(documents), shards)
+    alone, cuts = _cuts(_facts(documents), shards)
     kept = [F.col(c) for c in documents.columns if c.lower() != "shard"]
-    return documents.select(*kept, _shard(cuts, F.xxhash64(F.col("text").cast("string"))).alias("shard"))
+    return documents.select(*kept, _shard(alone, cuts, F.xxhash64(F.col("text").cast("string"))).alias("shard"))
 
 
 def assign_shards(documents: DataFrame, shards: int = 24) -> DataFrame:
@@ -166,7 +174,7 @@ def assign_shards(documents: DataFrame, shards: int = 24) -> DataFrame:
     """
     facts = _facts(documents)
     block = F.pmod(F.xxhash64("doc_id", "key"), F.lit(SLOT_BLOCKS)).cast("int")
-    placed = facts.withColumn("shard", _shard(_cuts(facts, shards), F.col("key"))).withColumn("block", block)
+    placed = facts.withColumn("shard", _shard(*_cuts(facts, shards), F.col("key"))).withColumn("block", block)
     ahead = W.partitionBy("shard").orderBy("block").rowsBetween(W.unboundedPreceding, -1)
     # At most one row per shard and block, so it is small enough for every task.
     starts = (placed.groupBy("shard", "block").agg(F.count(F.lit(1)).alias("rows"))

@@ -82,13 +82,12 @@ def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping:
     """Trust and distrust of each host.
 
     ``seeds`` holds ``host``, ``trust`` and ``distrust`` between 0 and 1. Trust flows from a
-    host to those it links to; distrust flows from a host to those that link to it.
+    host to those it links to. Distrust flows back: a host is distrusted as much as what it
+    links to is on average, so distrust stays between 0 and 1.
     """
-    back = edges.groupBy("target").agg(F.sum("share").alias("total"))
     flows = stored(edges.select(F.lit("trust").alias("signal"), F.col("source").alias("host"), F.col("target").alias("to"), "share")
-                   .unionByName(edges.join(back, "target").select(
-                       F.lit("distrust").alias("signal"), F.col("target").alias("host"), F.col("source").alias("to"),
-                       (F.col("share") / F.col("total")).alias("share"))), "host-flows")
+                   .unionByName(edges.select(F.lit("distrust").alias("signal"), F.col("target").alias("host"), F.col("source").alias("to"), "share")),
+                   "host-flows")
     start = stored(seeds.select("host", F.explode(F.map_from_arrays(F.array(F.lit("trust"), F.lit("distrust")), F.array("trust", "distrust"))))
                    .toDF("host", "signal", "seed"), "host-seeds")
     scores = start.select("signal", "host", F.col("seed").alias("score"))
