@@ -15,7 +15,7 @@ def test_rules_and_link_graph(spark):
     rows = [page(1, "https://Shop.Example.COM/de/1?x"), page(2, "http://a.example.net/en/2"), page(3, "http://a.example.net/fr/2#top"),
             page(4, "http://good.org/fr/"), page(5, "http://b.com/x", "http://bad.net/", "http://bad.net/2", "http://worse.net"),
             page(6, "http://c.com/x", "/home", "http://good.org/"), page(7, "no url"), page(8, None), page(9, "x://notnet/"),
-            (10, "http://bad.net", None), page(11, "http://worse.net/1")]
+            (10, "http://bad.net/", None), page(12, "http://plain.org?a/b"), page(11, "http://worse.net/1")]
     found = {r.page_id: r for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), EXAMPLE_RULES).collect()}
     assert (found[1].host, found[1].path, found[1].rule, found[1].verdict) == ("shop.example.com", "/de/1", "example.com/de/", "block")
     assert (found[2].rule, found[2].verdict) == ("example.net/en/", "allow")
@@ -24,7 +24,7 @@ def test_rules_and_link_graph(spark):
     assert found[5].rule is None and found[5].verdict == "block", "it only links to blocked hosts"
     assert found[6].verdict == found[9].verdict == "allow" and found[9].rule is None
     assert [(found[i].host, found[i].path) for i in (7, 8)] == [("", ""), ("", "")]
-    assert found[10].path == "" and found[10].verdict == "block"
+    assert found[10].verdict == "block" and found[12].path == ""
     assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), EXAMPLE_RULES).count() == 0
 
 
