@@ -157,8 +157,9 @@ def candidate_groups(sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> n
 def exact_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect what is similar among sets in order of size: a spanning forest."""
     sizes = np.array([len(s) for s in sets])
-    widths = np.full(len(sets), bitmap_widths(sizes[-1:])[0])
-    table = parity_bitmaps(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]), widths)[0].view(np.uint64).reshape(len(sets), -1)
+    width = bitmap_widths(sizes[-1:])
+    # One set at a time: counting the values on each bit takes far more room than the bits.
+    table = np.stack([parity_bitmaps(own, np.array([0, len(own)]), width)[0].view(np.uint64) for own in sets])
     labels, links = np.arange(len(sets)), []
     for i in range(1, len(sets)):
         near = possible_links(sizes, table, i, percent)
