@@ -256,14 +256,24 @@ def _by_bitmap(percent: int) -> Callable:
     return compare
 
 
+def _hash_arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The 64-bit values of each binary value, without copying them."""
+    whole = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks().cast(pa.large_binary())
+    wide = pa.types.is_large_binary(whole.type)
+    offsets = np.frombuffer(whole.buffers()[1], np.int64 if wide else np.int32)[whole.offset:whole.offset + len(whole) + 1] // 8
+    raw = whole.buffers()[2]
+    values = np.frombuffer(raw, np.uint64, raw.size // 8)
+    return [values[low:high] for low, high in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+
+
 def _by_intersection(percent: int) -> Callable:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_group(batches, "tile"):
             tile, node = (table.column(c).to_numpy() for c in ("tile", "node"))
-            sets, a, b = table.column("shingles").to_pylist(), [], []
+            sets, a, b = _hash_arrays(table.column("shingles")), [], []
             runs = _runs(tile).tolist()
             for low, high in zip(runs[:-1], runs[1:]):
-                for i, j in exact_links([np.frombuffer(s, np.uint64) for s in sets[low:high]], percent):
+                for i, j in exact_links(sets[low:high], percent):
                     a.append(node[low + i])
                     b.append(node[low + j])
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -292,10 +302,12 @@ def similar_groups(documents: DataFrame, words_each: int = 5, percent: int = 80)
     """
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    facts = stored(texts.mapInArrow(_scan(words_each, largest_equal(percent)),
-                                    f"doc_id {id_type}, n_shingles long, node long, bitmap binary, tiles array<long>"), "shingle-facts")
+    scanned = texts.mapInArrow(_scan(words_each, largest_equal(percent)),
+                               f"doc_id {id_type}, n_shingles long, node long, bitmap binary, tiles array<long>")
+    facts = stored(scanned.drop("tiles"), "shingle-facts")
     # Documents with a common tile. One name stands for all tiles with the same documents.
-    tiles = facts.filter("tiles IS NOT NULL").select(F.explode("tiles").alias("tile"), "node")
+    # Tiles are as large as the texts, so they are found again here instead of being stored.
+    tiles = scanned.filter("tiles IS NOT NULL").select(F.explode("tiles").alias("tile"), "node")
     shared = (tiles.repartition("tile").sortWithinPartitions("tile", "node")
               .mapInArrow(_shared, "tile long, node long").distinct())
     shared = stored(shared, "shared-tiles")
