@@ -28,6 +28,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8
 TEXTS_PER_LANGUAGE = 600
 WINDOWS_PER_TEXT = 4
+STEP = 512  # windows at a time, so that responses stay in a few megabytes
 UNKNOWN = "und"
 
 # Letters in lower case and all bytes of non-ASCII characters stay; the rest reads as a space.
@@ -156,9 +157,9 @@ def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
                 cut, first = cut_windows(block.data, block.starts)
                 letters = (cut != 0x20).sum(axis=1).astype(np.float64)
                 total = np.zeros((len(cut) + 1, len(model.languages)))
-                for low in range(0, len(cut), 4096):
-                    part = model.probabilities(model.responses(cut[low:low + 4096])[0])
-                    total[low + 1:low + 1 + len(part)] = part * letters[low:low + 4096, None]
+                for low in range(0, len(cut), STEP):
+                    part = model.probabilities(model.responses(cut[low:low + STEP])[0])
+                    total[low + 1:low + 1 + len(part)] = part * letters[low:low + STEP, None]
                 np.cumsum(total, axis=0, out=total)
                 weight = np.concatenate([[0], np.cumsum(letters)])
                 weight = weight[first[1:]] - weight[first[:-1]]
