@@ -70,9 +70,20 @@ def is_terminal(state: Column) -> Column:
     return F.coalesce(state.isin(*TERMINAL_STATES), F.lit(False))
 
 
+def _json_field(json_text: Column, field: str, kind: str) -> Column:
+    """A field of a text that is one JSON object and nothing else.
+
+    The JSON reader ignores what follows an object. As the only element of an
+    array, an object with trailing text is unreadable.
+    """
+    rows = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")),
+                       f"array<struct<`{field}`: {kind}>>", STRICT_JSON)
+    return F.when(F.size(rows) == 1, F.get(rows, F.lit(0))[field])
+
+
 def diagnostic_outcome(diagnostic: Column) -> Column:
     """The ``outcome`` text of a diagnostic JSON object, null when absent or unreadable."""
-    return F.from_json(diagnostic, "outcome string", STRICT_JSON)["outcome"]
+    return _json_field(diagnostic, "outcome", "string")
 
 
 def json_integer_field(json_text: Column, field: str) -> Column:
@@ -81,7 +92,7 @@ def json_integer_field(json_text: Column, field: str) -> Column:
     Strings such as ``"7"``, fractions and exponents give null, because the
     JSON reader converts only integer tokens to ``bigint``.
     """
-    return F.from_json(json_text, f"`{field}` bigint", STRICT_JSON)[field]
+    return _json_field(json_text, field, "bigint")
 
 
 def retry_delay_seconds(attempt: Column) -> Column:

@@ -221,11 +221,20 @@ class StagedProjection(Projection):
 
 
 def current_tables(store: BatchStore, tables: Tables, batch: int | None):
-    """Run and job tables as of committed ``batch``: this job's rows over the source's."""
+    """Run and job tables as of committed ``batch``.
+
+    Runs are the stored ones over the source's. Of a job only status, start and finish are
+    kept from batch to batch; its other columns are edited elsewhere and read anew.
+    """
     if batch is None:
         return tables.execution_runs, tables.unified_jobs
+    source = tables.unified_jobs
+    kept = store.read_snapshot("unified_jobs", batch).select(
+        "id", F.struct("status", "started_at", "finished_at").alias("kept"))
+    columns = [F.when(F.col("kept").isNotNull(), F.col(f"kept.{c}")).otherwise(F.col(c)).alias(c)
+               if c in ("status", "started_at", "finished_at") else F.col(c) for c in source.columns]
     return (overlay(store.read_snapshot("execution_runs", batch), tables.execution_runs),
-            overlay(store.read_snapshot("unified_jobs", batch), tables.unified_jobs))
+            source.join(kept, "id", "left").select(*columns))
 
 
 def project_batch(store: BatchStore, tables: Tables, feed: DataFrame, batch: int,

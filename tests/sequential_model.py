@@ -1,7 +1,7 @@
 """A row-at-a-time model of the projection, written for tests only.
 
-It walks the feed in arrival order and applies each rule step by step, the
-way a single consumer would, so that the set-based Spark operators can be
+It walks the feed in arrival order and applies each rule step by step, one
+message after the other, so that the set-based Spark operators can be
 checked against something built in a completely different way.
 """
 

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from jobtrail import schemas
 from jobtrail.plans import queries
 from jobtrail.plans.chunks import chunk_store, index_batch
-from jobtrail.plans.projection import ProjectionOutput, project_batch, projection_store
+from jobtrail.plans.projection import (
+    ProjectionOutput,
+    current_tables,
+    project_batch,
+    projection_store,
+)
 from jobtrail.sources.tables import Tables
 from tests.compare import _norm
 
@@ -119,3 +124,16 @@ def test_chunk_index_job_laws(spark, odd, scratch):
     index_batch(store, feed, 2)
     assert rows(store.read_appended("chunk_index")) == rows(queries.log_chunk_index(spark, odd))
     assert rows(queries.index_log_chunks(spark, odd)) == rows(queries.log_chunk_index(spark, odd))
+
+
+def test_edits_of_jobs_between_batches_are_seen(spark, odd, scratch):
+    """Only the status and times that the projection decides outlive a batch."""
+    store, tables = projection_store(spark, scratch), Tables(spark, odd)
+    assert project_batch(store, tables, tables.job_event_feed, 0)
+    projected = rows(job_cols(ProjectionOutput(store, tables).job_status()))
+    edited = Tables(spark, odd)
+    edited.unified_jobs = tables.unified_jobs.withColumn("name", F.lit("renamed")).withColumn("status", F.lit("pending"))
+    _, jobs = current_tables(store, edited, 0)
+    assert jobs.columns == tables.unified_jobs.columns
+    assert jobs.where("name != 'renamed'").count() == 0
+    assert rows(job_cols(jobs)) == projected

@@ -151,11 +151,13 @@ def test_untyped_errors_are_redacted(spark):
 def test_inventory_source_must_be_a_json_integer(spark):
     args = ['{"inventory_source_id":7}', '{"inventory_source_id":"7"}',
             '{"inventory_source_id":7.5}', '{"inventory_source_id":7.0}', '{"other":7}',
-            'not json', '[{"inventory_source_id":7}]', None]
+            'not json', '[{"inventory_source_id":7}]', None,
+            '{"inventory_source_id":7} trailing', '{"inventory_source_id":7},{"inventory_source_id":8}',
+            ' {"inventory_source_id":7} ']
     df = spark.createDataFrame([(a,) for a in args], "a string")
     got = [r.v for r in df.select(json_integer_field(F.col("a"), "inventory_source_id")
                                   .alias("v")).collect()]
-    assert got == [7, None, None, None, None, None, None, None]
+    assert got == [7, *[None] * 9, 7]
 
 
 def test_job_matching_both_policy_kinds(spark):
