@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.llm.tables import labelled_ids
+from jobtrail.llm.tables import hand_over_few_texts, labelled_ids
 from jobtrail.llm.text_blocks import text_blocks
 
 WINDOW = 128
@@ -142,6 +142,7 @@ def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
 
     ``labelled`` holds ``doc_id``, ``text`` and ``lang``. Labels are never read from ``documents``.
     """
+    hand_over_few_texts(documents.sparkSession)
     windows, labels = training_windows(labelled)
     net = documents.sparkSession.sparkContext.broadcast(train(windows, labels) if labels else None)
 

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.llm.components import connected_components
-from jobtrail.llm.tables import stored
+from jobtrail.llm.tables import hand_over_few_texts, stored
 from jobtrail.llm.text_blocks import NOT_BLANK, TextBlock, find_words, hash_spans, hash_windows, lower_case, scramble, text_blocks
 
 
@@ -300,6 +300,7 @@ def similar_groups(documents: DataFrame, words_each: int = 5, percent: int = 80)
     can be reached by links. A text that is null or has no words is linked with nothing.
     Rows with the same ``doc_id`` should have the same text.
     """
+    hand_over_few_texts(documents.sparkSession)
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
     scanned = texts.mapInArrow(_scan(words_each, largest_equal(percent)),

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from jobtrail.session import scratch_folder
 
+TEXTS_PER_BATCH = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def hand_over_few_texts(spark: SparkSession) -> None:
+    """Let the session pass at most ``TEXTS_PER_BATCH`` rows at a time to Python workers, as
+    texts can be long. Plans read the setting when they run, so it stays; a lower one is kept."""
+    rows = int(spark.conf.get(_BATCH_SETTING))
+    if not 0 < rows <= TEXTS_PER_BATCH:
+        spark.conf.set(_BATCH_SETTING, str(TEXTS_PER_BATCH))
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder under the cluster's shared checkpoint folder and read

@@ -87,6 +87,8 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[TextBloc
         high = min(max(high, low + 1), len(column))
         yield TextBlock(low, high - low, data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
         low = high
+    # Workers are kept for later tasks; what Arrow has freed goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def lower_case(data: np.ndarray) -> np.ndarray:
