@@ -52,33 +52,66 @@ def _write(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def run_pass(outbox: DataFrame, targets: DataFrame, sender: ob.Sender, as_of: Column,
-             due: DataFrame, folder: str, timeout: float = ob.SEND_TIMEOUT_SECONDS) -> PassResult:
-    """Claim ``due`` rows at their ``pass_at``, send, settle; write everything under ``folder``."""
+def claim(due: DataFrame, pass_at: Column, folder: str) -> DataFrame:
+    """Claim ``due`` rows at ``pass_at`` and store them, before anything is sent."""
+    return _write(ob.begin_attempts(due.withColumn("pass_at", pass_at), F.col("pass_at")),
+                  f"{folder}/claimed", CLAIMED)
+
+
+def _settle(outbox: DataFrame, due: DataFrame, claimed: DataFrame, sent: DataFrame,
+            outcomes: DataFrame, folder: str) -> PassResult:
+    """Write the attempt rows and the new outbox that follow from stored claims and results.
+
+    Claims without an outcome stay ``sending`` until their lease runs out.
+    """
     now = F.col("pass_at")
-    claimed = _write(ob.begin_attempts(due.withColumn("pass_at", as_of), now),
-                     f"{folder}/claimed", CLAIMED)
-    expired = ob.expired_lease_attempts(
-        due.withColumn("pass_at", as_of), now)
-    sending = ob.resolve_targets(claimed.where(F.col("status") == "sending"), targets)
-    messages = ob.delivery_messages(sending.where(F.col("available")))
-    sent = _write(ob.dispatch_deliveries(messages, sender, timeout), f"{folder}/sent",
-                  ob.SEND_RESULT_SCHEMA)
-    outcomes = ob.classify_outcomes(sent, sending.where(~F.col("available")))
     settled = ob.settle_deliveries(claimed, outcomes, now)
-    exhausted = claimed.where(F.col("status") == "failed")
-    changed = settled.unionByName(exhausted.select(*ob.OUTBOX_COLUMNS))
-    # Attempt history and new outbox depend only on the stored claims and
-    # results; they are independent jobs, written together.
+    changed = ob.replace_rows(claimed, settled)
+    # Attempt history and new outbox are independent jobs, written together.
     with ThreadPoolExecutor(max_workers=2) as pool:
         attempts = pool.submit(
-            _write, expired.unionByName(ob.settled_attempts(claimed, outcomes, now)),
+            _write, ob.expired_lease_attempts(due, now)
+            .unionByName(ob.settled_attempts(claimed, outcomes, now)),
             f"{folder}/attempts", schemas.NOTIFICATION_DELIVERY_ATTEMPTS)
         new_outbox = pool.submit(_write, ob.replace_rows(outbox, changed), f"{folder}/outbox",
                                  schemas.NOTIFICATION_DELIVERIES)
         return PassResult(new_outbox.result(), attempts.result(), claimed, sent, outcomes)
 
 
+def run_pass(outbox: DataFrame, targets: DataFrame, sender: ob.Sender, as_of: Column,
+             due: DataFrame, folder: str, timeout: float = ob.SEND_TIMEOUT_SECONDS) -> PassResult:
+    """Claim ``due`` rows at ``as_of``, send, settle; write everything under ``folder``."""
+    claimed = claim(due, as_of, folder)
+    sending = ob.resolve_targets(claimed.where(F.col("status") == "sending"), targets)
+    messages = ob.delivery_messages(sending.where(F.col("available")))
+    sent = _write(ob.dispatch_deliveries(messages, sender, timeout), f"{folder}/sent",
+                  ob.SEND_RESULT_SCHEMA)
+    outcomes = ob.classify_outcomes(sent, sending.where(~F.col("available")))
+    return _settle(outbox, due.withColumn("pass_at", as_of), claimed, sent, outcomes, folder)
+
+
+def finish_pass(outbox: DataFrame, shared: DataFrame, targets: DataFrame, folder: str,
+                results_stored: bool) -> PassResult:
+    """Complete a pass whose worker stopped after storing its claims; nothing is sent.
+
+    Stored send results are settled. Without them, nobody knows what was sent: the claims
+    stay ``sending``, and a later pass records the expired leases and tries again.
+    ``shared`` holds the rows as they were before the pass.
+    """
+    spark = shared.sparkSession
+    claimed = spark.read.schema(CLAIMED).parquet(f"{folder}/claimed")
+    due = shared.join(claimed.select(ob.KEY, "pass_at"), ob.KEY)
+    if results_stored:
+        sent = spark.read.schema(ob.SEND_RESULT_SCHEMA).parquet(f"{folder}/sent")
+        sending = ob.resolve_targets(claimed.where(F.col("status") == "sending"), targets)
+        outcomes = ob.classify_outcomes(sent, sending.where(~F.col("available")))
+    else:
+        sent = _write(spark.createDataFrame([], ob.SEND_RESULT_SCHEMA), f"{folder}/sent",
+                      ob.SEND_RESULT_SCHEMA)
+        outcomes = ob.classify_outcomes(sent)
+    return _settle(outbox, due, claimed, sent, outcomes, folder)
+
+
 def delivery_pass(outbox: DataFrame, targets: DataFrame, sender: ob.Sender,
                   as_of: dt.datetime | str, folder: str,
                   timeout: float = ob.SEND_TIMEOUT_SECONDS) -> PassResult:

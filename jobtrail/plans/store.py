@@ -70,14 +70,15 @@ class BatchStore:
     def empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], self.schemas[name])
 
-    def _exists(self, *parts: str) -> bool:
+    def exists(self, *parts: str) -> bool:
+        """Whether there is a file or folder of that name under the store's root."""
         fs, path = self._hadoop(self._path(*parts))
         return bool(fs.exists(path))
 
     def read_snapshot(self, name: str, batch: int | None = None) -> DataFrame | None:
         """The copy of ``name`` written by ``batch`` (default: the last committed), or None."""
         batch = self.last_committed() if batch is None else batch
-        if batch is None or not self._exists(name, f"batch={batch}"):
+        if batch is None or not self.exists(name, f"batch={batch}"):
             return None
         return self.spark.read.schema(self.schemas[name]).parquet(
             self._path(name, f"batch={batch}"))
@@ -85,7 +86,7 @@ class BatchStore:
     def read_appended(self, name: str, upto: int | None = None) -> DataFrame:
         """All committed batches of an append table, up to ``upto`` (default: all committed)."""
         batches = [b for b in self.committed_batches() if upto is None or b <= upto]
-        paths = [self._path(name, f"batch={b}") for b in batches if self._exists(name, f"batch={b}")]
+        paths = [self._path(name, f"batch={b}") for b in batches if self.exists(name, f"batch={b}")]
         if not paths:
             return self.empty(name)
         return self.spark.read.schema(self.schemas[name]).parquet(*paths)

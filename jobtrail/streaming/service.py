@@ -1,52 +1,126 @@
 """The service: event projection stream, chunk index stream and delivery worker at once.
 
-The two streams run as separate streaming queries with their own
-checkpoints. The delivery worker runs passes over the shared outbox while
-they run, and a last pass once they have consumed what is available. The
-worker's outbox is its own latest copy with every row the projection has
-committed since laid over it, keyed by idempotency key.
+The two streams run as separate streaming queries with their own checkpoints. The
+delivery worker runs passes over the shared outbox while they run. Once they have
+consumed what is available, it goes on until nothing is due any more, each row at its
+own due time, so that retries happen too.
+
+Everything is stored under one output folder, which belongs to one service at a time. A
+service that starts on the folder of an earlier one goes on where that one stopped: the
+streams after their last committed batch, the worker after its last finished pass.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jobtrail import schemas
+from jobtrail.functions import as_timestamp
 from jobtrail.operators import outbox as ob
 from jobtrail.operators import reports
-from jobtrail.plans.delivery import delivery_pass
+from jobtrail.plans import delivery
 from jobtrail.plans.projection import DEFAULT_AS_OF, ProjectionOutput, projection_store
-from jobtrail.plans.store import overlay
+from jobtrail.plans.store import BatchStore, overlay
 from jobtrail.session import scratch_folder
 from jobtrail.sources.tables import Tables
 from jobtrail.streaming.projection import start_chunk_index, start_event_projection
 
+IDLE_SECONDS = 1.0
+
+
+class DeliveryWorker:
+    """Delivery passes over the shared outbox, each stored under ``root/pass=N``.
+
+    A pass stores only rows that the worker has touched so far; they take the place of the
+    shared outbox's rows of the same key.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, output: str):
+        self.spark = spark
+        self.root = f"{output}/delivery"
+        self.passes = BatchStore(spark, self.root, {})
+        self.tables = Tables(spark, location)
+        self.projection = ProjectionOutput(projection_store(spark, f"{output}/projection"),
+                                           self.tables)
+        last = self.passes.last_committed()
+        self.next = 0 if last is None else last + 1
+        self.touched = (spark.createDataFrame([], schemas.NOTIFICATION_DELIVERIES) if last is None
+                        else self._read(last, "outbox", schemas.NOTIFICATION_DELIVERIES))
+        if self.passes.exists(f"pass={self.next}", "claimed", "_SUCCESS"):
+            results = self.passes.exists(f"pass={self.next}", "sent", "_SUCCESS")
+            self._finished(delivery.finish_pass(self.touched, self.outbox(),
+                                                self.tables.notification_templates,
+                                                self._folder(), results))
+
+    def _folder(self) -> str:
+        return f"{self.root}/pass={self.next}"
+
+    def _read(self, number: int, name: str, schema) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.root}/pass={number}/{name}")
+
+    def _finished(self, result: delivery.PassResult) -> None:
+        self.passes.commit(self.next)
+        self.touched = result.outbox
+        self.next += 1
+
+    def outbox(self) -> DataFrame:
+        """The whole outbox as it stands now."""
+        return overlay(self.touched, self.projection.outbox(), key=ob.KEY)
+
+    def _history(self, name: str, schema) -> DataFrame:
+        paths = [f"{self.root}/pass={n}/{name}" for n in self.passes.committed_batches()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def attempts(self) -> DataFrame:
+        """The attempt rows of all finished passes."""
+        return self._history("attempts", schemas.NOTIFICATION_DELIVERY_ATTEMPTS)
+
+    def sent(self) -> DataFrame:
+        """One row per message that was sent, of all finished passes."""
+        return self._history("sent", ob.SEND_RESULT_SCHEMA)
+
+    def claim(self, as_of: dt.datetime | str) -> DataFrame:
+        """Store the claims of the next pass at ``as_of``, without sending."""
+        return delivery.claim(ob.due_rows(self.outbox(), as_of), as_timestamp(as_of), self._folder())
+
+    def run_pass(self, due: DataFrame, pass_at: Column, sender: ob.Sender, timeout: float) -> bool:
+        """Deliver ``due`` rows at ``pass_at``; false if there are none."""
+        if due.isEmpty():
+            return False
+        self._finished(delivery.run_pass(self.touched, self.tables.notification_templates, sender,
+                                         pass_at, due, self._folder(), timeout))
+        return True
+
 
 def run_service(spark: SparkSession, location: str, sender: ob.Sender,
                 output: str | None = None, as_of: dt.datetime | str = DEFAULT_AS_OF,
-                timeout: float = ob.SEND_TIMEOUT_SECONDS) -> DataFrame:
+                timeout: float = ob.SEND_TIMEOUT_SECONDS,
+                deliver_from: dt.datetime | str | None = None,
+                event_feed: str | None = None, chunk_feed: str | None = None) -> DataFrame:
     """Run both streams and the delivery worker over ``location``; tables go under ``output``.
 
-    Returns the outbox counts per target and status after the last pass.
+    New deliveries are enqueued at ``as_of``; the first delivery pass runs at
+    ``deliver_from`` (default: ``as_of``). The feeds are read from ``event_feed`` and
+    ``chunk_feed`` where given. Returns the outbox counts per target and status at the end.
     """
     output = output or scratch_folder(spark, "service")
-    events = start_event_projection(spark, location, f"{output}/projection", as_of)
-    chunks = start_chunk_index(spark, location, f"{output}/chunks")
-    tables = Tables(spark, location)
-    projection = ProjectionOutput(projection_store(spark, f"{output}/projection"), tables)
-    worker_outbox = None
-    passes = 0
-    while True:
-        streaming = events.isActive or chunks.isActive
-        shared = overlay(worker_outbox, projection.outbox(), key=ob.KEY)
-        result = delivery_pass(shared, tables.notification_templates, sender, as_of,
-                               f"{output}/delivery/pass={passes}", timeout)
-        worker_outbox = result.outbox
-        passes += 1
-        if not streaming:
-            break
+    start = as_timestamp(deliver_from or as_of)
+    events = start_event_projection(spark, location, f"{output}/projection", as_of, event_feed)
+    chunks = start_chunk_index(spark, location, f"{output}/chunks", chunk_feed)
+    worker = DeliveryWorker(spark, location, output)
+    while events.isActive or chunks.isActive:
+        if not worker.run_pass(ob.due_rows(worker.outbox(), start), start, sender, timeout):
+            time.sleep(IDLE_SECONDS)
     events.awaitTermination()
     chunks.awaitTermination()
-    final = overlay(worker_outbox, projection.outbox(), key=ob.KEY)
-    return reports.outbox_status_counts(final)
+    scheduled = ob.due_at()
+    while worker.run_pass(worker.outbox().withColumn("due_at", scheduled).where(scheduled.isNotNull()),
+                          F.greatest(F.col("due_at"), start), sender, timeout):
+        pass
+    return reports.outbox_status_counts(worker.outbox())
