@@ -126,11 +126,11 @@ def _fold(bitmap: np.ndarray, words: int) -> np.ndarray:
     return bitmap
 
 
-def possible_links(sizes: np.ndarray, bitmaps: np.ndarray, i: int, percent: int) -> np.ndarray:
-    """Which earlier sets may be similar enough to set ``i``; sizes ascend."""
-    low = int(np.searchsorted(sizes[:i], -(-sizes[i] * percent // 100)))
-    both = sizes[low:i] + sizes[i]
-    differ = np.bitwise_count(bitmaps[low:i] ^ bitmaps[i]).sum(axis=1, dtype=np.int64)
+def possible_links(sizes: np.ndarray, bitmaps: np.ndarray, size: int, bitmap: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar enough to one that is no smaller than any of them; ``sizes`` ascend."""
+    low = int(np.searchsorted(sizes, -(-size * percent // 100)))
+    both = sizes[low:] + size
+    differ = np.bitwise_count(bitmaps[low:] ^ bitmap).sum(axis=1, dtype=np.int64)
     return low + np.flatnonzero((both - differ) * (100 + percent) >= 2 * percent * both)
 
 
@@ -141,16 +141,24 @@ def _join_labels(labels: np.ndarray, i: int, others: np.ndarray) -> None:
 
 
 def candidate_groups(sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> np.ndarray:
-    """A label per set: sets with different labels cannot be linked within this tile."""
+    """A label per set: sets with different labels cannot be linked within this tile.
+
+    Sizes ascend. Each set is compared at the widths of those in its band of sizes, never at
+    that of the tile's smallest: on so few bits, large sets that share nothing look alike.
+    """
     arrays = [np.frombuffer(b, np.uint64) for b in bitmaps]
-    words = min(map(len, arrays))
-    # Folded to the narrowest width, bitmaps stay comparable; sizes in a band differ little.
-    table = np.stack([_fold(a, words) for a in arrays])
+    runs = _runs(np.array([len(a) for a in arrays])).tolist()
+    tables = [(low, np.stack(arrays[low:high])) for low, high in zip(runs[:-1], runs[1:])]
     labels = np.arange(len(sizes))
-    for i in range(1, len(sizes)):
-        near = possible_links(sizes, table, i, percent)
-        if len(near):
-            _join_labels(labels, i, near)
+    for own, (begin, table) in enumerate(tables):
+        for i in range(begin, begin + len(table)):
+            for low, other in reversed(tables[:own + 1]):
+                high = min(i, low + len(other))
+                if high > low and 100 * sizes[high - 1] < percent * sizes[i]:
+                    break
+                near = low + possible_links(sizes[low:high], other[:high - low], sizes[i], _fold(arrays[i], other.shape[1]), percent)
+                if len(near):
+                    _join_labels(labels, i, near)
     return labels
 
 
@@ -162,7 +170,7 @@ def exact_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     table = np.stack([parity_bitmaps(own, np.array([0, len(own)]), width)[0].view(np.uint64) for own in sets])
     labels, links = np.arange(len(sets)), []
     for i in range(1, len(sets)):
-        near = possible_links(sizes, table, i, percent)
+        near = possible_links(sizes[:i], table[:i], sizes[i], table[i], percent)
         near = near[np.argsort(np.bitwise_count(table[near] ^ table[i]).sum(axis=1), kind="stable")]
         while len(near):
             j, near = near[0], near[1:]

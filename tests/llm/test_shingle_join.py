@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from jobtrail.llm.shingle_join import largest_equal, similar_groups, tile_keys
+from jobtrail.llm.shingle_join import bitmap_widths, candidate_groups, largest_equal, parity_bitmaps, similar_groups, tile_keys
 from tests.llm.conftest import words
 
 
@@ -60,5 +60,16 @@ def test_similar_sets_share_a_tile():
                 assert set(keys[owner == 0]) & set(keys[owner == 1])
 
 
+def test_small_set_in_a_tile_does_not_join_large_ones():
+    rng = np.random.default_rng(3)
+    sets = [rng.integers(0, 1 << 63, size, dtype=np.uint64) for size in (20, *range(900, 940))]
+    sets.append(np.append(sets[-1][5:], rng.integers(0, 1 << 63, 6, dtype=np.uint64)))
+    sizes = np.array([len(s) for s in sets])
+    bitmaps = [parity_bitmaps(s, np.array([0, len(s)]), bitmap_widths(sizes[i:i + 1]))[0].tobytes() for i, s in enumerate(sets)]
+    labels = candidate_groups(sizes, bitmaps, 80)
+    assert labels[-1] == labels[-2]
+    assert len(set(labels.tolist())) == len(sets) - 1
+
+
 def test_empty_table(no_documents):
     assert similar_groups(no_documents).count() == 0
