@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrail.llm.language_id import UNKNOWN, identify_languages
+from jobtrail.llm.language_id import identify_languages
 from jobtrail.llm.phrase_index import find_test_passages
 from jobtrail.llm.shards import add_shards
 from jobtrail.llm.shingle_join import similar_groups
@@ -23,8 +23,8 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, whose language cannot be told."""
-    return _without(docs, identify_languages(docs, docs).filter(F.col("language") == UNKNOWN))
+    """Drop texts without letters, which are in no language. Without any labels, all others stay too."""
+    return _without(docs, identify_languages(docs, docs).filter(~F.col("lettered")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -138,9 +138,11 @@ def training_windows(documents: DataFrame, label: str = "lang", per_label: int =
 
 
 def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``doc_id``, ``language`` and ``score`` of every document, learnt from ``labelled``.
+    """``doc_id``, ``language``, ``score`` and ``lettered`` of every document, learnt from ``labelled``.
 
     ``labelled`` holds ``doc_id``, ``text`` and ``lang``. Labels are never read from ``documents``.
+    ``lettered`` tells texts with a letter, whose language is only unknown for want of labels,
+    from those that have no language.
     """
     hand_over_few_texts(documents.sparkSession)
     windows, labels = training_windows(labelled)
@@ -175,7 +177,7 @@ def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     found = (documents.select("doc_id", text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
              .mapInArrow(predict, f"doc_id {id_type}, language string, score double, lettered boolean"))
     return found.select("doc_id", F.when(F.col("lettered"), F.col("language")).otherwise(UNKNOWN).alias("language"),
-                        F.when(F.col("lettered"), F.col("score")).otherwise(0.0).alias("score"))
+                        F.when(F.col("lettered"), F.col("score")).otherwise(0.0).alias("score"), "lettered")
 
 
 def held_out(parts: int, part: int):
