@@ -1,11 +1,42 @@
 """Stages of the corpus pipeline on small tables. All texts are made up for the tests."""
 
+import random
+
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_known_languages
+from corpus_pipeline import drop_benchmark_passages, keep_known_languages, keep_one_of_each_group, weigh_sources
+from jobtrail.llm.source_mix import mix_sources
+from tests.llm.conftest import words
+
+DOCUMENT = "doc_id long, text string, lang string, source string"
 
 
 def test_documents_without_labels_stay(spark, odd_documents):
     unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
     kept = {r.doc_id for r in keep_known_languages(spark, unlabelled, "").select("doc_id").collect()}
     assert kept == {r.doc_id for r in odd_documents.select("doc_id").collect()} - {0, 1, 2, 10}
+
+
+def test_repeated_and_null_ids(spark, scratch):
+    rng = random.Random(4)
+    texts = [words(rng, 40) for _ in range(6)]
+    passage = words(rng, 12)
+    # One document delivered four times, one id with two texts, and documents without an id, some of them copies.
+    rows = [*[(1, texts[0])] * 4, (2, texts[1]), (2, texts[2]), (None, texts[3]), (None, texts[4]), (None, texts[1]), (None, texts[3] + " end"),
+            (2, "123"), (None, "?!"), (None, f"{texts[5]} {passage}"), (1, f"{passage} {texts[5]}")]
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in rows], DOCUMENT)
+    spark.createDataFrame([("x", passage)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for stage in (keep_known_languages, keep_one_of_each_group, drop_benchmark_passages):
+        docs = stage(spark, docs, scratch)
+    found = [(r.doc_id, r.text) for r in docs.collect()]
+    assert len(found) == 5 and set(found) == {(1, texts[0]), (2, texts[1]), (2, texts[2]), (None, texts[3]), (None, texts[4])}
+
+
+def test_source_mix_takes_as_many_copies_of_repeated_rows_as_planned(spark):
+    rng = random.Random(6)
+    rows = [(i % 4 or None, words(rng, 10), "en", "ab"[i % 2]) for i in range(40)]
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    planned = {r.source_key: r.n for r in mix_sources(docs).groupBy("source_key").agg(F.sum("copies").alias("n")).collect()}
+    mixed = weigh_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    assert {f"={r.source}": r["count"] for r in mixed.groupBy("source").count().collect()} == planned
