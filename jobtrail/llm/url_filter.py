@@ -4,7 +4,8 @@ A rule names a host and a path prefix; it covers the host's subdomains, and the
 rule that fits decides. Hosts whose pages are mostly allowed are trusted seeds, those
 whose pages are mostly blocked are distrusted seeds. Trust follows links forward as a
 personalised PageRank; distrust follows them backward, since a page that links to
-blocked hosts deserves less trust. A host whose distrust outweighs its trust by a margin
+blocked hosts deserves less trust. Links to good hosts do not clear a host of its own
+blocked pages: its distrust never falls below their share. A host whose distrust outweighs its trust by a margin
 is blocked.
 
 Everything runs as DataFrame operations. A null url, or one without ``://``, has an empty
@@ -83,7 +84,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping:
 
     ``seeds`` holds ``host``, ``trust`` and ``distrust`` between 0 and 1. Trust flows from a
     host to those it links to. Distrust flows back: a host is distrusted as much as what it
-    links to is on average, so distrust stays between 0 and 1.
+    links to is on average, but no less than its seed, so distrust stays between 0 and 1.
     """
     flows = stored(edges.select(F.lit("trust").alias("signal"), F.col("source").alias("host"), F.col("target").alias("to"), "share")
                    .unionByName(edges.select(F.lit("distrust").alias("signal"), F.col("target").alias("host"), F.col("source").alias("to"), "share")),
@@ -93,9 +94,10 @@ def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping:
     scores = start.select("signal", "host", F.col("seed").alias("score"))
     for done in range(1, rounds + 1):
         moved = (flows.join(scores, ["signal", "host"]).groupBy("signal", F.col("to").alias("host"))
-                 .agg((F.sum(F.col("share") * F.col("score")) * damping).alias("score")))
-        given = start.select("signal", "host", (F.col("seed") * (1 - damping)).alias("score"))
-        scores = moved.union(given).groupBy("signal", "host").agg(F.sum("score").alias("score"))
+                 .agg((F.sum(F.col("share") * F.col("score")) * damping).alias("score"), F.lit(0.0).alias("least")))
+        given = start.select("signal", "host", (F.col("seed") * (1 - damping)).alias("score"),
+                             F.when(F.col("signal") == "distrust", F.col("seed")).otherwise(0.0).alias("least"))
+        scores = moved.union(given).groupBy("signal", "host").agg(F.greatest(F.sum("score"), F.max("least")).alias("score"))
         if done % ROUNDS_PER_TABLE == 0:
             scores = stored(scores, "host-scores")
     return scores.groupBy("host").agg(

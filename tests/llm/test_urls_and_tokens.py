@@ -28,6 +28,15 @@ def test_rules_and_link_graph(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), EXAMPLE_RULES).count() == 0
 
 
+def test_blocked_hosts_that_link_out(spark):
+    # Invented hosts. The blocked one links to itself and to others, as ordinary pages do.
+    rows = [page(1, "http://bad.net/", "/more", "http://fine.com/"), page(2, "http://bad.net/more", "/", "http://fine.com/"),
+            page(3, "http://fan.com/", "http://bad.net/"), page(4, "http://fine.com/", "/home")]
+    found = {r.page_id: r for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), EXAMPLE_RULES).collect()}
+    assert found[3].rule is None and found[3].verdict == "block", "it only links to a blocked host"
+    assert found[4].verdict == "allow" and found[1].distrust == 1
+
+
 def test_token_counts_across_blocks(spark, scratch):
     rng, expected = random.Random(3), {}
     for name, last_open in (("a", False), ("b", True), ("c", False)):
