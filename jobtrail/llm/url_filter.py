@@ -25,7 +25,8 @@ DAMPING = 0.85
 ROUNDS = 16
 ROUNDS_PER_TABLE = 4
 BLOCK_MARGIN = 0.5
-LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']([^"'>]*)"""
+# A value in quotes, or one without them up to a blank.
+LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?((?<=["'])[^"'>]*|(?<!["'])[^\s"'>]+)"""
 
 
 class Rule(NamedTuple):

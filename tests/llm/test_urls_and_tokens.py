@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from jobtrail.llm.token_counts import document_token_counts
-from jobtrail.llm.url_filter import EXAMPLE_RULES, judge_urls
+from jobtrail.llm.url_filter import EXAMPLE_RULES, host_links, judge_urls
 
 
 def page(i, url, *links):
@@ -37,6 +37,15 @@ def test_blocked_hosts_that_link_out(spark):
     assert found[4].verdict == "allow" and found[1].distrust == 1
 
 
+def test_links_with_and_without_quotes(spark):
+    # Invented hosts.
+    html = """<a href=http://a.com/x>1</a> <A class=b HREF = http://b.com id=2>2</A> <a href='http://c.com/y z'>3</a>
+              <a href=" http://d.com">4</a> <a href="">5</a> <a href=>6</a> <a name=7>http://e.com</a>"""
+    pages = spark.createDataFrame([("own.com", html)], "host string, html string")
+    found = {r.target: r.share for r in host_links(pages).filter("source = 'own.com'").collect()}
+    assert found == {"a.com": 0.2, "b.com": 0.2, "c.com": 0.2, "own.com": 0.4}
+
+
 def test_token_counts_across_blocks(spark, scratch):
     rng, expected = random.Random(3), {}
     for name, last_open in (("a", False), ("b", True), ("c", False)):
