@@ -6,8 +6,9 @@ lists of its terms, moved back by their places in the phrase, beginning with the
 A phrase is ten terms in a row, or a whole test item with fewer. With a tolerance, terms
 may also stand that many places away from where they should: a proximity match.
 
-Null and empty texts have no terms and match nothing. Items without terms are ignored, as
-are items without an id. An item id that occurs with several texts matches by any of them.
+Null and empty texts have no terms and match nothing. Items without terms are ignored.
+Passages of an item without an id count as hit words, but no match can name the item. An
+item id that occurs with several texts matches by any of them.
 """
 
 from __future__ import annotations
@@ -38,12 +39,12 @@ class TestPhrases:
     vocabulary: np.ndarray
     terms: np.ndarray
     sizes: np.ndarray
-    items: list[str]
+    items: list[str | None]
 
 
-def _test_blocks(tests: DataFrame) -> Iterator[tuple[list[str], list[np.ndarray]]]:
+def _test_blocks(tests: DataFrame) -> Iterator[tuple[list[str | None], list[np.ndarray]]]:
     items, texts, size = [], [], 0
-    for row in tests.filter(F.col("item_id").isNotNull()).select(F.col("item_id").cast("string"), F.col("text").cast("string")).toLocalIterator():
+    for row in tests.select(F.col("item_id").cast("string"), F.col("text").cast("string")).toLocalIterator():
         for block in text_blocks(pa.array([row[1]], pa.string())):
             data = lower_case(block.data)
             words = find_words(block, TERM)
@@ -157,6 +158,8 @@ def search_index(index: DataFrame, phrases: list[TestPhrases], tolerance: int =
                         exact = phrase_places(own)
                         cover[exact] += 1
                         np.add.at(cover, exact + size, -1)
+                        if tests.items[p] is None:
+                            continue
                         loose = np.setdiff1d(phrase_places(own, tolerance), exact) if tolerance else exact[:0]
                         for places, near in ((exact, False), (loose, True)):
                             owner = np.searchsorted(starts, np.maximum(places, 0), side="right") - 1

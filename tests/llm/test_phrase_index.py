@@ -23,6 +23,11 @@ def test_exact_phrases(spark):
     assert found[7][1] == found[8][1] == 0, "a phrase must not run from one document into the next"
 
 
+def test_passages_of_items_without_an_id(spark):
+    found = search(spark, [f"before {PASSAGE}", "other words"], [(None, PASSAGE), ("a", "words")])
+    assert found == {0: (13, 12, [], []), 1: (2, 1, ["a"], [])}
+
+
 def test_proximity(spark):
     inserted = PASSAGE.replace("six", "six and").split()[:11]
     found = search(spark, [" ".join(inserted)], [("a", PASSAGE)], tolerance=1)
