@@ -62,7 +62,7 @@ def _test_blocks(tests: DataFrame) -> Iterator[tuple[list[str | None], list[np.n
 def test_phrases(tests: DataFrame, length: int = PHRASE) -> list[TestPhrases]:
     """All phrases of the test items, in blocks of about a million terms.
 
-    However large the test set is, one block at a time is held by a task.
+    All blocks are held by Spark's driver and by every task that searches for them.
     """
     blocks = []
     for items, texts in _test_blocks(tests):
