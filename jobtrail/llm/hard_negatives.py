@@ -74,8 +74,10 @@ class CoverTree:
         if len(own) <= ROWS_PER_LEAF or node.radius == 0:
             return node, centre
         # The farthest row becomes the next centre until all are within the smaller radius of one.
+        # Rows that are all far apart would each need their own centre; they share a few instead.
+        most = max(2, 2 * len(own) // ROWS_PER_LEAF)
         centres, of = [centre], np.zeros(len(own), int)
-        while nearest.max() > node.radius / RADIUS_STEP:
+        while len(centres) < most and nearest.max() > node.radius / RADIUS_STEP:
             centres.append(own[nearest.argmax()])
             distance = np.sqrt(((points[own] - points[centres[-1]]) ** 2).sum(axis=1))
             closer = distance < nearest
