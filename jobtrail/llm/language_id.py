@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobtrail.llm.tables import hand_over_few_texts, labelled_ids
 from jobtrail.llm.text_blocks import text_blocks
@@ -137,12 +138,12 @@ def training_windows(documents: DataFrame, label: str = "lang", per_label: int =
     return np.frombuffer(b"".join(bytes(r["bytes"]) for r in rows), np.uint8).reshape(-1, WINDOW), [r["label"] for r in rows]
 
 
-def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
+def identify_languages(documents: DataFrame, labelled: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``language``, ``score`` and ``lettered`` of every document, learnt from ``labelled``.
 
     ``labelled`` holds ``doc_id``, ``text`` and ``lang``. Labels are never read from ``documents``.
     ``lettered`` tells texts with a letter, whose language is only unknown for want of labels,
-    from those that have no language.
+    from those that have no language. Columns named in ``carried`` are handed on after these four.
     """
     hand_over_few_texts(documents.sparkSession)
     windows, labels = training_windows(labelled)
@@ -170,14 +171,15 @@ def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
                 names += [model.languages[i] for i in mean.argmax(axis=1)]
                 scores += np.clip(mean.max(axis=1), 0, 1).tolist()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64()), batch.column("lettered")],
-                ["doc_id", "language", "score", "lettered"])
+                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64()), *batch.columns[2:]],
+                ["doc_id", "language", "score", *batch.schema.names[2:]])
 
-    text, id_type = F.col("text").cast("string"), documents.schema["doc_id"].dataType.simpleString()
-    found = (documents.select("doc_id", text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
-             .mapInArrow(predict, f"doc_id {id_type}, language string, score double, lettered boolean"))
+    text = F.col("text").cast("string")
+    rows = documents.select("doc_id", text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"), *carried)
+    schema = T.StructType([rows.schema[0], T.StructField("language", T.StringType()), T.StructField("score", T.DoubleType()), *rows.schema[2:]])
+    found = rows.mapInArrow(predict, schema)
     return found.select("doc_id", F.when(F.col("lettered"), F.col("language")).otherwise(UNKNOWN).alias("language"),
-                        F.when(F.col("lettered"), F.col("score")).otherwise(0.0).alias("score"), "lettered")
+                        F.when(F.col("lettered"), F.col("score")).otherwise(0.0).alias("score"), "lettered", *carried)
 
 
 def held_out(parts: int, part: int):

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.llm.components import connected_components
-from jobtrail.llm.tables import hand_over_few_texts, stored
+from jobtrail.llm.tables import hand_over_few_texts, if_few, stored
 from jobtrail.llm.text_blocks import NOT_BLANK, TextBlock, find_words, hash_spans, hash_windows, lower_case, scramble, text_blocks
 
 
@@ -325,7 +325,7 @@ def similar_groups(documents: DataFrame, words_each: int = 5, percent: int = 80)
                                   .mapInArrow(_by_bitmap(percent), "a long, b long"))
     # What bit counts do not keep apart is compared exactly, each text once. Only these texts are read again.
     wanted = stored(known.select("node", "doc_id").join(likely, "node").select("root", "doc_id"), "likely-links")
-    links = (texts.join(wanted, "doc_id").mapInArrow(_sets_of(words_each), "tile long, node long, size long, shingles binary")
+    links = (texts.join(if_few(wanted), "doc_id").mapInArrow(_sets_of(words_each), "tile long, node long, size long, shingles binary")
              .repartition("tile").sortWithinPartitions("tile", "size", "node")
              .mapInArrow(_by_intersection(percent), "a long, b long"))
     roots = connected_components(links)

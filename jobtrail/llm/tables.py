@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jobtrail.session import scratch_folder
 
 TEXTS_PER_BATCH = 1000
+BROADCAST_ROWS = 1 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -29,6 +30,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def if_few(rows: DataFrame) -> DataFrame:
+    """A stored table of narrow rows, to be broadcast if a count finds at most ``BROADCAST_ROWS``.
+
+    Texts that are joined to it then stay where they are. Beyond that, Spark shuffles both sides.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def labelled_ids(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     """At most ``per_label`` ids of each label, chosen by a hash of the id.
 
