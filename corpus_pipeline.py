@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrail.llm.language_id import identify_languages
+from jobtrail.llm.language_id import UNKNOWN, identify_languages
 from jobtrail.llm.phrase_index import find_test_passages
 from jobtrail.llm.shards import add_shards
 from jobtrail.llm.shingle_join import similar_groups
 from jobtrail.llm.source_mix import mix_sources
-from jobtrail.llm.tables import stored
+from jobtrail.llm.tables import if_few, stored
 
 
 ROW = "corpus_row"
@@ -31,14 +31,19 @@ def _by_row(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    # The numbers are stored first, so that Spark knows their size when it chooses the join.
-    return docs.join(stored(dropped.select(F.col("doc_id").alias(ROW)), "dropped"), ROW, "left_anti").select(docs.columns)
+    return docs.join(if_few(stored(dropped.select(F.col("doc_id").alias(ROW)), "dropped")), ROW, "left_anti").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, which are in no language. Without any labels, all others stay too."""
-    docs = _numbered(docs)
-    return _without(docs, identify_languages(_by_row(docs), _by_row(docs)).filter(~F.col("lettered")))
+    """Drop texts without letters, which are in no language, and name the language of others where it is missing.
+
+    Without any labels to learn from, texts with letters stay as they are.
+    """
+    labelled = docs.withColumn("doc_id", F.monotonically_increasing_id())
+    found = identify_languages(docs.withColumn("document", F.struct(*docs.columns)), labelled, carried=("document",))
+    lang = F.coalesce("document.lang", F.when(F.col("language") != UNKNOWN, F.col("language")))
+    return found.filter("lettered").select(*[lang.alias(c) if c == "lang" else F.col(f"document.`{c}`") for c in docs.columns],
+                                           F.monotonically_increasing_id().alias(ROW))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +66,7 @@ def weigh_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     docs = _numbered(docs)
     copies = stored(mix_sources(_by_row(docs)).filter("copies > 0").select(F.col("doc_id").alias(ROW), "copies"), "copies")
     # Copies of a row are rows of their own from here on, so the number goes.
-    return (docs.join(copies, ROW).withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return (docs.join(if_few(copies), ROW).withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select([c for c in docs.columns if c != ROW]))
 
 
