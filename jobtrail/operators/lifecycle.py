@@ -42,6 +42,30 @@ def lifecycle_events(new_events: DataFrame) -> DataFrame:
                     (F.col("event_type") != F.lit("JOB_STARTED")).alias("terminal")))
 
 
+# States that a reconciler may give a run that went silent.
+PROVISIONAL_STATES = ("lost", "reconciling")
+
+
+def verdict_overrides(verdicts: DataFrame) -> DataFrame:
+    """Reconciler verdicts in the form that ``run_transitions`` takes as ``overrides``.
+
+    Only the exact states ``lost`` and ``reconciling`` count. A lost run ended at the time of
+    the verdict; of job states, only ``error`` is passed on.
+    """
+    return verdicts.where(F.col("run_state").isin(*PROVISIONAL_STATES)).select(
+        "arrival", F.lower(RUN).alias(RUN), F.col("run_state").alias("state"),
+        F.when(F.col("job_status") == "error", F.col("job_status")).alias("job_status"),
+        F.when(F.col("run_state") == "lost", F.col("timestamp")).alias("finished_at"))
+
+
+def take_effect(transitions: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Set ``effect``: a transition takes effect at its arrival, or when its run is registered
+    if that is later. ``registrations`` holds ``execution_run_id`` and ``arrival``."""
+    known = registrations.groupBy(RUN).agg(F.min("arrival").alias("_registered"))
+    return transitions.join(known, RUN, "left").withColumn(
+        "effect", F.greatest("arrival", "_registered")).drop("_registered")
+
+
 def run_transitions(lifecycle: DataFrame, runs: DataFrame, order_by: str = "arrival",
                     overrides: DataFrame | None = None) -> DataFrame:
     """Accept or reject each lifecycle event against the run's current state.
@@ -50,9 +74,11 @@ def run_transitions(lifecycle: DataFrame, runs: DataFrame, order_by: str = "arri
     what-if ordering used to find order-sensitive runs. ``overrides`` are
     verdicts of a reconciler (``arrival, execution_run_id, state, job_status,
     finished_at``); they join the same arrival order and move an open run like
-    an event, but never notify and never count as transitions. Output rows
+    an event, but never notify and never count as transitions. At an equal
+    arrival the event comes first. Verdicts on unknown runs are left out. Output rows
     carry ``override``, ``job_to_state`` and the verdict's ``finished_at``,
-    plus ``timestamp`` and ``terminal`` for the state rollups.
+    plus ``timestamp`` and ``terminal`` for the state rollups, and ``effect``, the place in
+    the order of arrival at which the row takes effect.
     """
     tie = "seq" if order_by == "arrival" else "arrival"
     rows = lifecycle.select(RUN, "seq", "arrival", "event_type", "timestamp", "run_state",
@@ -68,25 +94,27 @@ def run_transitions(lifecycle: DataFrame, runs: DataFrame, order_by: str = "arri
             is_terminal(F.col("state")).alias("terminal"), F.lit(True).alias("override"),
             "finished_at"))
     initial = runs.select(F.col("id").alias(RUN), F.col("state").alias("_initial"))
-    rows = rows.join(initial, RUN, "left")
+    rows = rows.join(initial, RUN, "left").where(~F.col("override") | F.col("_initial").isNotNull())
     if overrides is None:
         return _closed_form_transitions(rows, order_by, tie)
-    ordered = Window.partitionBy(RUN).orderBy(F.col(order_by), F.col(tie))
+    ordered = Window.partitionBy(RUN).orderBy(F.col(order_by), F.col("override"), F.col(tie))
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     previous = F.coalesce(F.last("run_state", ignorenulls=True).over(before), F.col("_initial"))
     final_target = F.when(is_terminal(F.col("run_state")), F.col("run_state"))
     closing = F.first(final_target, ignorenulls=True).over(before)
     stored_final = is_terminal(F.col("_initial"))
     closed = stored_final | closing.isNotNull()
+    # A verdict counts on any open run, also when it repeats the state.
     accepted = (~closed & F.col("run_state").isNotNull()
-                & ~previous.eqNullSafe(F.col("run_state")))
+                & (F.col("override") | ~previous.eqNullSafe(F.col("run_state"))))
     # Once closed, the state before any later event is the state the run closed in.
     from_state = (F.when(stored_final, F.col("_initial")).when(closing.isNotNull(), closing)
                   .otherwise(previous))
     return rows.select(
         RUN, "seq", "arrival", "event_type", from_state.alias("from_state"),
         F.col("run_state").alias("to_state"), accepted.alias("accepted"),
-        "timestamp", "terminal", "override", "job_to_state", "finished_at")
+        "timestamp", "terminal", "override", "job_to_state", "finished_at",
+        F.col("arrival").alias("effect"))
 
 
 def _closed_form_transitions(rows: DataFrame, order_by: str, tie: str) -> DataFrame:
@@ -115,7 +143,8 @@ def _closed_form_transitions(rows: DataFrame, order_by: str, tie: str) -> DataFr
     return joined.select(
         RUN, "seq", "arrival", "event_type", from_state.alias("from_state"),
         F.col("run_state").alias("to_state"), accepted.alias("accepted"),
-        "timestamp", "terminal", "override", "job_to_state", "finished_at")
+        "timestamp", "terminal", "override", "job_to_state", "finished_at",
+        F.col("arrival").alias("effect"))
 
 
 def highest_seq(events: DataFrame) -> DataFrame:
@@ -162,7 +191,8 @@ def run_state(runs: DataFrame, transitions: DataFrame, events: DataFrame) -> Dat
     """
     finish = (F.when(F.col("override"), F.col("finished_at"))
               .when(F.col("terminal"), F.col("timestamp")))
-    rolled = _rollup(transitions.where(F.col("accepted")), RUN, ["arrival", "seq"], finish)
+    rolled = _rollup(transitions.where(F.col("accepted")), RUN, ["arrival", "override", "seq"],
+                     finish)
     per_run = highest_seq(events).join(rolled, RUN, "full")
     return (runs.join(per_run, runs["id"] == per_run[RUN], "left")
             .select(
@@ -176,18 +206,18 @@ def run_state(runs: DataFrame, transitions: DataFrame, events: DataFrame) -> Dat
 def job_status(jobs: DataFrame, runs: DataFrame, transitions: DataFrame) -> DataFrame:
     """Every job row with status, start and finish moved by the accepted transitions of its runs.
 
-    Transitions apply in arrival order until the job is final, so the first
-    final transition to arrive wins. A reconciler verdict with a job status
-    applies the same way, whatever the run's verdict did; it never sets the
-    job's times. The cut is found with an aggregate (the
+    Transitions apply in the order of their effect until the job is final, so the first
+    final transition to take effect wins. A reconciler verdict with a job status
+    applies the same way while its run is open; it never sets the job's times. The cut is found with an aggregate (the
     least final position per job) rather than a window, so a job with very
     many transitions is still combined map-side.
     """
-    order = ["arrival", RUN, "seq"]
+    order = ["effect", "override", "arrival", RUN, "seq"]
     position = F.struct(*[F.col(c) for c in order])
     for_jobs = (transitions
                 .where((F.col("accepted") & ~F.col("override"))
-                       | (F.col("override") & F.col("job_to_state").isNotNull()))
+                       | (F.col("override") & F.col("job_to_state").isNotNull()
+                          & ~is_terminal(F.col("from_state"))))
                 .withColumn("to_state", F.col("job_to_state"))
                 .withColumn("terminal", is_terminal(F.col("job_to_state"))))
     owned = (for_jobs

@@ -9,6 +9,7 @@ committed batch job that writes every output table together.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -45,6 +46,24 @@ TRANSITIONS = T.StructType([
     T.StructField("override", T.BooleanType()),
     T.StructField("job_to_state", T.StringType()),
     T.StructField("finished_at", T.TimestampType()),
+    T.StructField("effect", T.LongType()),
+])
+
+# Keys of projected events. A batch only looks into the buckets of its own runs.
+KEY_BUCKETS = 64
+SEEN_KEYS = T.StructType([
+    T.StructField("execution_run_id", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("bucket", T.IntegerType()),
+])
+
+# What the commit marker of a batch says about the feed rows that it consumed.
+BATCH_FACTS = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("first_arrival", T.LongType()),
+    T.StructField("last_arrival", T.LongType()),
+    T.StructField("events_projected", T.LongType()),
+    T.StructField("seconds", T.DoubleType()),
 ])
 
 VALID_EVENTS = schemas.JOB_EVENT_FEED
@@ -59,6 +78,7 @@ METRICS = T.StructType([
 # Tables of a projection store and their schemas.
 PROJECTION_TABLES = {
     "ledger": STAGED_EVENTS,
+    "seen_keys": SEEN_KEYS,
     "transitions": TRANSITIONS,
     "quarantine": schemas.QUARANTINE,
     "held_back": VALID_EVENTS,
@@ -237,10 +257,26 @@ def current_tables(store: BatchStore, tables: Tables, batch: int | None):
             source.join(kept, "id", "left").select(*columns))
 
 
+def _bucket(run: str = "execution_run_id") -> Column:
+    return F.pmod(F.xxhash64(run), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def seen_keys(store: BatchStore, events: DataFrame, upto: int) -> DataFrame:
+    """Keys projected up to batch ``upto`` that ``events`` could repeat.
+
+    Stored keys lie in a bounded number of buckets by run; only those of the runs in
+    ``events`` are read.
+    """
+    touched = [row[0] for row in events.select(_bucket()).distinct().collect()]
+    return (store.read_appended("seen_keys", upto).where(F.col("bucket").isin(touched))
+            .select("execution_run_id", "seq"))
+
+
 def project_batch(store: BatchStore, tables: Tables, feed: DataFrame, batch: int,
                   as_of: dt.datetime | str | Column = DEFAULT_AS_OF,
                   max_attempts: int = routing.DEFAULT_MAX_ATTEMPTS,
-                  overrides: DataFrame | None = None) -> bool:
+                  overrides: DataFrame | None = None,
+                  registrations: DataFrame | None = None, facts: dict | None = None) -> bool:
     """Project raw feed rows as batch ``batch`` of ``store``; False if it was committed before.
 
     Reads the last committed batch (or the source tables for the first one),
@@ -248,7 +284,12 @@ def project_batch(store: BatchStore, tables: Tables, feed: DataFrame, batch: int
     ``overrides`` if any, and writes ledger, transitions,
     quarantine, run state, job status, host summaries, outbox additions and
     the held-back set, then commits them together.
+
+    With ``registrations`` (``execution_run_id, arrival``), only runs among them are known
+    yet. Events that arrived earlier take effect at the registration, and verdicts given
+    earlier are ignored for good. ``facts`` are added to the commit marker.
     """
+    started = time.monotonic()
     if store.is_committed(batch):
         return False
     previous = store.last_committed()
@@ -258,22 +299,23 @@ def project_batch(store: BatchStore, tables: Tables, feed: DataFrame, batch: int
     held = store.read_snapshot("held_back", previous) if previous is not None else None
     events = valid if held is None else held.unionByName(valid.select(*held.columns))
     runs, jobs = current_tables(store, tables, previous)
-    seen = None
-    if previous is not None:
-        # Only keys of runs present in this batch can collide; the semi-join lets
-        # the planner filter the stored keys map-side when the batch is small.
-        seen = (store.read_appended("ledger", previous).select("execution_run_id", "seq")
-                .join(events.select("execution_run_id").distinct(), "execution_run_id",
-                      "left_semi"))
+    known = runs
+    if registrations is not None:
+        known = runs.join(registrations.select(F.col("execution_run_id").alias("id")), "id", "left_semi")
+        if overrides is not None:
+            registered = registrations.select("execution_run_id", F.col("arrival").alias("_registered"))
+            overrides = (overrides.join(registered, "execution_run_id")
+                         .where("arrival >= _registered").drop("_registered"))
+    seen = seen_keys(store, events, previous) if previous is not None else None
+    # Deliveries of earlier batches cannot recur: their keys name events that were seen.
     outbox_keys = tables.notification_deliveries.select("idempotency_key")
-    if previous is not None:
-        outbox_keys = outbox_keys.unionByName(
-            store.read_appended("outbox_added", previous).select("idempotency_key"))
-    base = Projection(events, tables, runs, jobs, seen, outbox_keys, as_of, max_attempts,
+    base = Projection(events, tables, known, jobs, seen, outbox_keys, as_of, max_attempts,
                       overrides)
 
     staged = store.write("ledger", batch, base.staged)
     step = StagedProjection(staged, base)
+    if registrations is not None:
+        step.transitions = lifecycle.take_effect(step.transitions, registrations)
     step.transitions = store.write("transitions", batch, step.transitions)
     # Only runs, jobs and (job, host) pairs this batch touched are recomputed;
     # the new snapshots are the stored ones with those rows replaced.
@@ -305,10 +347,18 @@ def project_batch(store: BatchStore, tables: Tables, feed: DataFrame, batch: int
     writes = {"quarantine": quarantined, "held_back": step.held_back, "metrics": counters,
               "execution_runs": run_rows, "unified_jobs": job_rows,
               "job_host_summaries": summary, "outbox_added": step.enqueued}
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for done in [pool.submit(store.write, name, batch, df) for name, df in writes.items()]:
-            done.result()
-    store.commit(batch)
+    keys = staged.select("execution_run_id", "seq", _bucket().alias("bucket")).repartition("bucket")
+    with ThreadPoolExecutor(max_workers=len(writes) + 3) as pool:
+        arrivals = pool.submit(feed.agg(F.min("arrival"), F.max("arrival")).first)
+        projected = pool.submit(staged.count)
+        done = [pool.submit(store.write, "seen_keys", batch, keys, "bucket")]
+        done += [pool.submit(store.write, name, batch, df) for name, df in writes.items()]
+        for write in done:
+            write.result()
+    first, last = arrivals.result()
+    store.commit(batch, {"first_arrival": first, "last_arrival": last,
+                         "events_projected": projected.result(),
+                         "seconds": time.monotonic() - started, **(facts or {})})
     return True
 
 
@@ -349,6 +399,10 @@ class ProjectionOutput:
         return (self.store.read_appended("metrics").groupBy("metric", "status")
                 .agg(F.sum("value").cast("bigint").alias("value")))
 
+    def lag(self) -> DataFrame:
+        """Per batch that consumed feed rows: their arrival range, events projected and seconds."""
+        return self.store.facts(BATCH_FACTS).where("first_arrival IS NOT NULL")
+
     def outbox_added(self) -> DataFrame:
         return self.store.read_appended("outbox_added")
 

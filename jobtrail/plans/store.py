@@ -15,6 +15,8 @@ Paths may be on any Hadoop file system the cluster shares.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -54,17 +56,32 @@ class BatchStore:
         fs, path = self._hadoop(self._path(COMMITS, f"batch={batch}"))
         return bool(fs.exists(path))
 
-    def commit(self, batch: int) -> None:
-        """Publish batch ``batch``: from now on readers see all of its tables."""
+    def commit(self, batch: int, facts: dict | None = None) -> None:
+        """Publish batch ``batch``: from now on readers see all of its tables.
+
+        ``facts`` about the batch are kept in its marker, as one JSON object.
+        """
         fs, path = self._hadoop(self._path(COMMITS, f"batch={batch}"))
-        fs.create(path, True).close()
+        marker = fs.create(path, True)
+        marker.write(json.dumps({"batch_id": batch, **(facts or {})}).encode())
+        marker.close()
+
+    def facts(self, schema: T.StructType) -> DataFrame:
+        """What the markers of all committed batches say, one row per batch."""
+        if not self.committed_batches():
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).json(self._path(COMMITS))
 
     # Reading and writing -----------------------------------------------------
 
-    def write(self, name: str, batch: int, df: DataFrame) -> DataFrame:
-        """Write one table of a batch (replacing an unfinished earlier try) and read it back."""
+    def write(self, name: str, batch: int, df: DataFrame, by: str | None = None) -> DataFrame:
+        """Write one table of a batch (replacing an unfinished earlier try) and read it back.
+
+        With ``by``, each value of that column gets a folder, so that readers can skip the others.
+        """
         path = self._path(name, f"batch={batch}")
-        df.select(*self.schemas[name].fieldNames()).write.mode("overwrite").parquet(path)
+        writer = df.select(*self.schemas[name].fieldNames()).write.mode("overwrite")
+        (writer.partitionBy(by) if by else writer).parquet(path)
         return self.spark.read.schema(self.schemas[name]).parquet(path)
 
     def empty(self, name: str) -> DataFrame:
@@ -89,7 +106,8 @@ class BatchStore:
         paths = [self._path(name, f"batch={b}") for b in batches if self.exists(name, f"batch={b}")]
         if not paths:
             return self.empty(name)
-        return self.spark.read.schema(self.schemas[name]).parquet(*paths)
+        return (self.spark.read.schema(self.schemas[name]).option("basePath", self._path(name))
+                .parquet(*paths).select(*self.schemas[name].fieldNames()))
 
 
 def overlay(stored: DataFrame | None, source: DataFrame, key: str | list[str] = "id") -> DataFrame:

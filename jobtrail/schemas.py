@@ -45,7 +45,22 @@ LOG_CHUNK_FEED = _struct(
     ("timestamp", TS),
 )
 
-# Optional verdicts of a reconciler (runs marked lost, jobs marked error).
+# A reconciler's provisional verdicts on runs that went silent.
+RECONCILER_VERDICTS = _struct(
+    ("arrival", L),
+    ("execution_run_id", S),
+    ("run_state", S),
+    ("job_status", S),
+    ("timestamp", TS),
+)
+
+# When each run became known, in the event feed's order of arrival.
+RUN_REGISTRATIONS = _struct(
+    ("execution_run_id", S),
+    ("arrival", L),
+)
+
+# Verdicts as the state machine takes them (runs marked lost, jobs marked error).
 STATE_OVERRIDES = _struct(
     ("arrival", L),
     ("execution_run_id", S),
@@ -224,6 +239,8 @@ QUARANTINE = _struct(("arrival", L), ("execution_run_id", S), ("seq", L), ("reas
 TABLES: dict[str, T.StructType] = {
     "job_event_feed": JOB_EVENT_FEED,
     "log_chunk_feed": LOG_CHUNK_FEED,
+    "run_registrations": RUN_REGISTRATIONS,
+    "reconciler_verdicts": RECONCILER_VERDICTS,
     "execution_runs": EXECUTION_RUNS,
     "unified_jobs": UNIFIED_JOBS,
     "job_templates": JOB_TEMPLATES,

@@ -42,7 +42,11 @@ def outcome_of(diagnostic):
     return value if isinstance(value, str) else None
 
 
-def project(location: str, feed: list[dict] | None = None):
+def project(location: str, feed: list[dict] | None = None, registrations: list[dict] = (),
+            verdicts: list[dict] = ()):
+    """All rows in the order of their effect: events at their arrival or, if later, when their run
+    is registered; verdicts at their arrival, after events at the same place."""
+    registered = {r["execution_run_id"]: r["arrival"] for r in registrations}
     feed = load(location, "job_event_feed") if feed is None else feed
     runs = {r["id"]: dict(r) for r in load(location, "execution_runs")}
     jobs = {j["id"]: dict(j) for j in load(location, "unified_jobs")}
@@ -64,8 +68,25 @@ def project(location: str, feed: list[dict] | None = None):
     ledger = []
     summary = {}
     accepted_final = {}
-    for row in sorted(feed, key=lambda r: r["arrival"]):
+
+    def place(row):
+        late = "run_state" not in row and registered.get((row["execution_run_id"] or "").lower())
+        return max(row["arrival"], late or row["arrival"]), "run_state" in row, row["arrival"]
+
+    for row in sorted([*feed, *verdicts], key=place):
         rid = row["execution_run_id"]
+        if "run_state" in row:
+            run = runs.get(rid.lower())
+            if (run is None or run["state"] in FINAL or row["run_state"] not in ("lost", "reconciling")
+                    or registered.get(rid.lower(), row["arrival"]) > row["arrival"]):
+                continue
+            run["state"] = row["run_state"]
+            if row["run_state"] == "lost" and row["timestamp"] is not None:
+                run["finished_at"] = row["timestamp"]
+            job = jobs.get(run["unified_job_id"])
+            if row["job_status"] == "error" and job is not None and job["status"] not in FINAL:
+                job["status"] = "error"
+            continue
         if rid is None or not UUID.fullmatch(rid) or row["seq"] is None:
             continue
         rid = rid.lower()
@@ -79,7 +100,7 @@ def project(location: str, feed: list[dict] | None = None):
         job_id = run["unified_job_id"]
         hid = host_id(job_id, row["host"])
         ledger.append({"execution_run_id": rid, "seq": row["seq"], "unified_job_id": job_id,
-                       "host_id": hid})
+                       "host_id": hid, "arrival": row["arrival"]})
         cursor = run["last_event_seq"]
         run["last_event_seq"] = row["seq"] if cursor is None else max(cursor, row["seq"])
         outcome = outcome_of(row["diagnostic"])

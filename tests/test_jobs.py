@@ -16,7 +16,9 @@ from jobtrail.plans.projection import (
     current_tables,
     project_batch,
     projection_store,
+    seen_keys,
 )
+from jobtrail.sources.feeds import split_valid
 from jobtrail.sources.tables import Tables
 from tests.compare import _norm
 
@@ -137,3 +139,29 @@ def test_edits_of_jobs_between_batches_are_seen(spark, odd, scratch):
     assert jobs.columns == tables.unified_jobs.columns
     assert jobs.where("name != 'renamed'").count() == 0
     assert rows(job_cols(jobs)) == projected
+
+
+def test_only_buckets_of_the_runs_in_a_batch_are_read(spark, odd, scratch):
+    tables = Tables(spark, odd)
+    store = projection_store(spark, scratch)
+    project_batch(store, tables, tables.job_event_feed, 0)
+    one_run = tables.job_event_feed.where("seq IS NOT NULL").limit(1)
+    keys = seen_keys(store, split_valid(one_run)[0], 0)
+    every_file, read = store.read_appended("seen_keys").inputFiles(), {r[0] for r in keys.select(F.input_file_name()).distinct().collect()}
+    assert len(every_file) > 20 and len(read) == 1
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_lag_covers_the_feed_and_survives_a_restart(spark, odd, scratch):
+    out = project_in_batches(spark, odd, scratch, cuts(spark, odd, 3))
+    lag = out.lag().orderBy("batch_id").collect()
+    feed = out.tables.job_event_feed.agg(F.min("arrival"), F.max("arrival")).first()
+    assert (lag[0].first_arrival, lag[-1].last_arrival) == tuple(feed) and len(lag) == 3
+    assert all(a.last_arrival <= b.first_arrival for a, b in zip(lag, lag[1:])) and all(r.seconds > 0 for r in lag)
+    assert sum(r.events_projected for r in lag) == queries.events_projected(spark, odd).first()[0]
+    # A replayed batch keeps its row, and one without feed rows adds none.
+    assert not project_batch(out.store, out.tables, out.tables.job_event_feed, 2)
+    project_batch(out.store, out.tables, out.tables.job_event_feed.limit(0), 3)
+    again = ProjectionOutput(projection_store(spark, scratch), out.tables)
+    assert again.lag().orderBy("batch_id").collect() == lag
