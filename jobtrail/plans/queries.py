@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtrail import sources
-from jobtrail.operators import ingest, lifecycle, outbox, reports, summaries
+from jobtrail.operators import ingest, lifecycle, manifest, outbox, reports, summaries
 from jobtrail.operators.ordering import global_rank
 from jobtrail.plans.chunks import chunk_store, index_batch, next_batch
 from jobtrail.plans.projection import (
@@ -102,6 +102,11 @@ def log_chunk_index(spark: SparkSession, location: str) -> DataFrame:
     return ingest.log_chunk_index(read_log_chunks(spark, location))
 
 
+def log_manifest(spark: SparkSession, location: str) -> DataFrame:
+    """Byte range of each indexed chunk in its run's log."""
+    return manifest.log_manifest(log_chunk_index(spark, location))
+
+
 def events_projected(spark: SparkSession, location: str) -> DataFrame:
     """Number of new events."""
     return summaries.events_projected(_projection(spark, location).new_events)

@@ -277,6 +277,15 @@ WHERE accepted AND to_state IN ('successful', 'failed', 'canceled') GROUP BY to_
 
 LOG_CHUNK_INDEX_SQL = _with(_CHUNK_INDEX, "SELECT * FROM chunk_index")
 
+LOG_MANIFEST_SQL = _with(_CHUNK_INDEX, """
+SELECT execution_run_id, seq, storage_key,
+       CASE WHEN count(*) OVER earlier = count(byte_length) OVER earlier
+            THEN coalesce(sum(byte_length) OVER earlier, 0) END AS start_byte,
+       start_byte + byte_length AS end_byte,
+       coalesce(lag(seq) OVER (PARTITION BY execution_run_id ORDER BY seq) < seq - 1, false) AS follows_gap
+FROM chunk_index
+WINDOW earlier AS (PARTITION BY execution_run_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""")
+
 NOTIFICATION_OCCURRENCES_SQL = _with(_MATCHES, "SELECT * FROM occurrences")
 
 JOB_RESOURCES_SQL = _with(_RESOURCES, "SELECT * FROM job_resources")

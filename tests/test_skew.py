@@ -100,3 +100,19 @@ def test_hot_run_and_hot_copies_match_model(spark, skewed):
         tuple(_norm(v) for v in (job, host, s["changed"], s["failed"], s["ok"], s["skipped"],
                                  s["unreachable"], s["last"])) for (job, host), s in summary.items())
     assert queries.event_ledger(spark, skewed).count() == len(ledger)
+
+
+def test_log_of_one_huge_run_is_spread_over_tasks(spark):
+    chunks = spark.range(0, 20_000).selectExpr(
+        "if(id % 50 = 0, 'b', 'a') AS execution_run_id", "id * if(id > 15000, 3, 1) AS seq", "string(id) AS storage_key",
+        "if(id = 19000, null, id % 7) AS byte_length")
+    from jobtrail.operators.manifest import log_manifest
+    found = log_manifest(chunks.repartition(8))
+    expected = {}
+    for run in "ab":
+        at, last = 0, None
+        for r in chunks.where(f"execution_run_id = '{run}'").orderBy("seq").collect():
+            end = None if at is None or r.byte_length is None else at + r.byte_length
+            expected[run, r.seq] = (at, end, last is not None and last < r.seq - 1)
+            at, last = end, r.seq
+    assert {(r.execution_run_id, r.seq): (r.start_byte, r.end_byte, r.follows_gap) for r in found.collect()} == expected
