@@ -283,6 +283,22 @@ def settle_deliveries(claimed: DataFrame, outcomes: DataFrame,
     return _settle_join(claimed, outcomes).withColumns(updates).select(*OUTBOX_COLUMNS)
 
 
+def requeue_failed(outbox: DataFrame, targets: DataFrame, as_of: dt.datetime | str | Column) -> DataFrame:
+    """Failed rows whose target can be used, as pending rows due at ``as_of``.
+
+    Attempts are numbered on from the old ones, and ``max_attempts`` rises by as many, so
+    each row gets a full set again. ``previous_code`` is the code that it had failed with.
+    """
+    now = _clock(as_of)
+    failed = resolve_targets(outbox.where(F.col("status") == "failed"), targets).where("available")
+    return failed.withColumns({
+        "previous_code": F.col("failure_code"), "status": F.lit("pending"), "next_attempt_at": now,
+        "max_attempts": (F.col("max_attempts") + F.col("attempt_count")).cast("int"),
+        "failure_code": _null_s(), "failure_reason": _null_s(), "failed_at": _null_ts(),
+        "lease_expires_at": _null_ts(), "updated_at": now,
+    }).select(*OUTBOX_COLUMNS, "previous_code")
+
+
 def replace_rows(outbox: DataFrame, changed: DataFrame) -> DataFrame:
     """The outbox with every row of ``changed`` replacing the stored row of the same key."""
     changed = changed.select(*OUTBOX_COLUMNS)

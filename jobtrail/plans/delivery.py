@@ -58,11 +58,20 @@ def claim(due: DataFrame, pass_at: Column, folder: str) -> DataFrame:
                   f"{folder}/claimed", CLAIMED)
 
 
+def unrecorded(attempts: DataFrame, history: DataFrame | None) -> DataFrame:
+    """Attempts whose number the stored history does not hold yet for their delivery."""
+    if history is None:
+        return attempts
+    key = [ob.KEY, "attempt_number"]
+    return attempts.join(history.select(*key), key, "left_anti")
+
+
 def _settle(outbox: DataFrame, due: DataFrame, claimed: DataFrame, sent: DataFrame,
-            outcomes: DataFrame, folder: str) -> PassResult:
+            outcomes: DataFrame, folder: str, history: DataFrame | None = None) -> PassResult:
     """Write the attempt rows and the new outbox that follow from stored claims and results.
 
-    Claims without an outcome stay ``sending`` until their lease runs out.
+    Claims without an outcome stay ``sending`` until their lease runs out. Attempts that
+    ``history`` holds already are not written again; their deliveries move on all the same.
     """
     now = F.col("pass_at")
     settled = ob.settle_deliveries(claimed, outcomes, now)
@@ -70,8 +79,8 @@ def _settle(outbox: DataFrame, due: DataFrame, claimed: DataFrame, sent: DataFra
     # Attempt history and new outbox are independent jobs, written together.
     with ThreadPoolExecutor(max_workers=2) as pool:
         attempts = pool.submit(
-            _write, ob.expired_lease_attempts(due, now)
-            .unionByName(ob.settled_attempts(claimed, outcomes, now)),
+            _write, unrecorded(ob.expired_lease_attempts(due, now)
+                               .unionByName(ob.settled_attempts(claimed, outcomes, now)), history),
             f"{folder}/attempts", schemas.NOTIFICATION_DELIVERY_ATTEMPTS)
         new_outbox = pool.submit(_write, ob.replace_rows(outbox, changed), f"{folder}/outbox",
                                  schemas.NOTIFICATION_DELIVERIES)
@@ -79,7 +88,8 @@ def _settle(outbox: DataFrame, due: DataFrame, claimed: DataFrame, sent: DataFra
 
 
 def run_pass(outbox: DataFrame, targets: DataFrame, sender: ob.Sender, as_of: Column,
-             due: DataFrame, folder: str, timeout: float = ob.SEND_TIMEOUT_SECONDS) -> PassResult:
+             due: DataFrame, folder: str, timeout: float = ob.SEND_TIMEOUT_SECONDS,
+             history: DataFrame | None = None) -> PassResult:
     """Claim ``due`` rows at ``as_of``, send, settle; write everything under ``folder``."""
     claimed = claim(due, as_of, folder)
     sending = ob.resolve_targets(claimed.where(F.col("status") == "sending"), targets)
@@ -87,7 +97,7 @@ def run_pass(outbox: DataFrame, targets: DataFrame, sender: ob.Sender, as_of: Co
     sent = _write(ob.dispatch_deliveries(messages, sender, timeout), f"{folder}/sent",
                   ob.SEND_RESULT_SCHEMA)
     outcomes = ob.classify_outcomes(sent, sending.where(~F.col("available")))
-    return _settle(outbox, due.withColumn("pass_at", as_of), claimed, sent, outcomes, folder)
+    return _settle(outbox, due.withColumn("pass_at", as_of), claimed, sent, outcomes, folder, history)
 
 
 def finish_pass(outbox: DataFrame, shared: DataFrame, targets: DataFrame, folder: str,
@@ -123,8 +133,11 @@ def delivery_pass(outbox: DataFrame, targets: DataFrame, sender: ob.Sender,
 
 def drain_outbox(outbox: DataFrame, targets: DataFrame, sender: ob.Sender,
                  as_of: dt.datetime | str, folder: str,
-                 timeout: float = ob.SEND_TIMEOUT_SECONDS) -> tuple[DataFrame, DataFrame]:
-    """Deliver until no row has a due time left; returns the final outbox and all attempts.
+                 timeout: float = ob.SEND_TIMEOUT_SECONDS,
+                 history: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Deliver until no row has a due time left; returns the final outbox and all new attempts.
+
+    Attempts are only added where ``history``, the stored ones, has none of that number.
 
     Only rows with a due time take part in the rounds; delivered, failed and
     unscheduled rows are set aside once and merged back at the end, so a round
@@ -144,7 +157,7 @@ def drain_outbox(outbox: DataFrame, targets: DataFrame, sender: ob.Sender,
     while not active.isEmpty():
         due = active.withColumn("due_at", ob.due_at())
         result = run_pass(active, targets, sender, F.greatest(F.col("due_at"), start), due,
-                          f"{folder}/round={rounds}", timeout)
+                          f"{folder}/round={rounds}", timeout, history)
         settled = settled.unionByName(result.outbox.where(~scheduled))
         active = result.outbox.where(scheduled)
         attempts = attempts.unionByName(result.attempts)
@@ -152,6 +165,27 @@ def drain_outbox(outbox: DataFrame, targets: DataFrame, sender: ob.Sender,
     return _write(settled, f"{folder}/outbox", schemas.NOTIFICATION_DELIVERIES), attempts
 
 
+def attempt_history(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """Stored attempts, copies once, and the ones that a drain ``added``."""
+    return (stored.distinct().withColumn("added", F.lit(False))
+            .unionByName(added.withColumn("added", F.lit(True))))
+
+
+def redrive(outbox: DataFrame, targets: DataFrame, sender: ob.Sender, as_of: dt.datetime | str,
+            folder: str, history: DataFrame | None = None,
+            timeout: float = ob.SEND_TIMEOUT_SECONDS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Put failed deliveries with a usable target back into the outbox, and drain it.
+
+    The requeued rows are stored before anything is sent. Returns them with their
+    ``previous_code``, the final outbox and the new attempts.
+    """
+    schema = T.StructType([*schemas.NOTIFICATION_DELIVERIES.fields, T.StructField("previous_code", T.StringType())])
+    requeued = _write(ob.requeue_failed(outbox, targets, as_of), f"{folder}/requeued", schema)
+    final, attempts = drain_outbox(ob.replace_rows(outbox, requeued), targets, sender, as_of, folder,
+                                   timeout, history)
+    return requeued, final, attempts
+
+
 def delivery_audit(outbox_after: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per outbox row after a pass: status, attempts recorded, delivered and expired ones."""
     counts = attempts.groupBy(ob.KEY).agg(

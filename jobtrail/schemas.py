@@ -251,4 +251,5 @@ TABLES: dict[str, T.StructType] = {
     "notification_templates": NOTIFICATION_TEMPLATES,
     "notification_policies": NOTIFICATION_POLICIES,
     "notification_deliveries": NOTIFICATION_DELIVERIES,
+    "notification_delivery_attempts": NOTIFICATION_DELIVERY_ATTEMPTS,
 }

@@ -84,3 +84,7 @@ class Tables:
     @cached_property
     def notification_deliveries(self) -> DataFrame:
         return self._read("notification_deliveries")
+
+    @cached_property
+    def notification_delivery_attempts(self) -> DataFrame:
+        return self._read("notification_delivery_attempts")

@@ -195,3 +195,40 @@ def test_audit_counts_attempts_of_the_pass(spark, case, scratch):
         assert r.attempts == per_key.get(key, 0) <= 2
         assert r.expired_attempts == sum(1 for a in attempts
                                          if a[0] == key and a[3] == ob.LEASE_EXPIRED_CODE)
+
+
+def test_one_history_of_attempts_across_passes(spark, case, scratch):
+    location, rows, targets = case
+    t = Tables(spark, location)
+    stored = t.notification_delivery_attempts
+    final, added = delivery.drain_outbox(t.notification_deliveries, t.notification_templates, fake_sender,
+                                         AS_OF, f"{scratch}/first", history=stored)
+    want, want_attempts, _ = model_drain(rows, targets, AS_OF)
+    known = {(r["idempotency_key"], r["attempt_number"]) for r in load(location, "notification_delivery_attempts")}
+    fresh = [a for a in want_attempts if a[:2] not in known]
+    assert known and len(fresh) < len(want_attempts), "some expired leases were recorded before"
+    assert spark_attempts(added) == attempt_rows(fresh) and spark_rows(final) == outbox_rows(want)
+    history = delivery.attempt_history(stored, added)
+    assert history.count() == history.select("idempotency_key", "attempt_number").distinct().count() == len(known) + len(fresh)
+    again = delivery.drain_outbox(final, t.notification_templates, fake_sender, AS_OF, f"{scratch}/second", history=history)
+    assert again[1].count() == 0
+
+
+def test_failed_deliveries_are_tried_again(spark, case, scratch):
+    location, rows, targets = case
+    t = Tables(spark, location)
+    requeued, final, attempts = delivery.redrive(t.notification_deliveries, t.notification_templates, fake_sender,
+                                                 AS_OF, scratch, t.notification_delivery_attempts)
+    queue, codes = {}, {}
+    for key, row in rows.items():
+        target = targets.get(row["notification_template_id"])
+        if row["status"] == "failed" and target is not None and target["notification_type"] is not None:
+            codes[key] = row["failure_code"]
+            row = row | dict(status="pending", next_attempt_at=AS_OF, max_attempts=row["max_attempts"] + row["attempt_count"],
+                             failure_code=None, failure_reason=None, failed_at=None, lease_expires_at=None, updated_at=AS_OF)
+        queue[key] = row
+    want, _, _ = model_drain(queue, targets, AS_OF)
+    assert codes and {r.idempotency_key: r.previous_code for r in requeued.collect()} == codes
+    assert spark_rows(final) == outbox_rows(want)
+    first_new = {k: rows[k]["attempt_count"] + 1 for k in codes}
+    assert all(r.attempt_number >= first_new[r.idempotency_key] for r in attempts.collect() if r.idempotency_key in codes)
