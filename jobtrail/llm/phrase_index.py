@@ -183,8 +183,12 @@ def find_test_passages(documents: DataFrame, tests: DataFrame, length: int = PHR
 
 
 def contaminated_documents(spark, location: str) -> DataFrame:
-    """Per document, how many of its words belong to benchmark passages, and of which items."""
-    found = find_test_passages(spark.read.parquet(f"{location}/documents.parquet"), spark.read.parquet(f"{location}/benchmark.parquet"))
+    """Per document, how many of its words belong to benchmark passages, and of which items.
+
+    ``n_near`` counts passages that only occur with their words up to one place off.
+    """
+    found = find_test_passages(spark.read.parquet(f"{location}/documents.parquet"), spark.read.parquet(f"{location}/benchmark.parquet"), tolerance=1)
     items = F.array_sort(F.array_distinct(F.transform(F.filter("matches", lambda m: ~m["near"]), lambda m: m["item"])))
     return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
-                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size(F.filter("matches", lambda m: m["near"])).cast("long").alias("n_near"))

@@ -1,12 +1,13 @@
 """Mix sources to target weights by entropy balancing.
 
 Every document gets an expected number of copies, its rate. Per source, the rates are
-those that stay closest to one copy each (in bounded relative entropy) while two totals
-hold: the words taken, and the number of documents taken. The convex dual of that
-problem has two unknowns per source; Newton steps over a histogram of document sizes
-solve it for all sources at once. Rates are exponentially tilted by document size, and
-lie between 0 and the largest number of copies allowed. They are then rounded to whole
-copies so that each source's total stays within about one document of its target.
+those that stay closest to one copy each (in bounded relative entropy) while the words
+taken meet the target, and optionally the number of documents taken too. The convex dual of
+that problem has one unknown per source and total; Newton steps over a histogram of document
+sizes solve it for all sources at once. Rates are exponentially tilted by document size, and
+lie between 0 and the largest number of copies allowed: a source that grows repeats its
+longer documents more, and one that shrinks keeps its shorter ones. Rates are then rounded
+to whole copies so that each source's total stays within about one document of its target.
 
 Everything runs as DataFrame operations. A null text has no words; a document without
 words is never taken; a null source is a source of its own. Repeated rows count as rows.
@@ -70,14 +71,15 @@ def document_rates(cells: DataFrame, targets: DataFrame, max_copies: int = MAX_C
     """The rate of every (source, size) cell.
 
     ``cells`` holds ``source_key``, ``size`` and ``docs``; ``targets`` holds ``source_key``,
-    ``target`` (words) and optionally ``target_docs`` (documents; by default the mean size
-    of the documents taken stays that of the source).
+    ``target`` (words) and optionally ``target_docs`` (documents; by default their number follows
+    from the words alone).
     """
     totals = cells.groupBy("source_key").agg(F.sum("docs").cast("double").alias("n"),
                                              F.sum(F.col("docs") * F.col("size")).cast("double").alias("words"))
     goals = totals.join(targets, "source_key")
-    if "target_docs" not in targets.columns:
-        goals = goals.withColumn("target_docs", F.col("n") * F.col("target") / F.col("words"))
+    words_alone = "target_docs" not in targets.columns
+    if words_alone:
+        goals = goals.withColumn("target_docs", F.lit(0.0))
     # A source filled to the limit needs no solving; nor does one with nothing to take.
     goals = goals.withColumn("fixed", F.when(F.col("target") <= 0, F.lit(0.0)).when(
         F.col("target") >= F.col("words") * max_copies * (1 - TOLERANCE), F.lit(float(max_copies))))
@@ -104,6 +106,8 @@ def document_rates(cells: DataFrame, targets: DataFrame, max_copies: int = MAX_C
         ridge = (F.col("h11") + F.col("h22")) * 1e-9 + 1e-12
         h11, h22, h12 = F.col("h11") + ridge, F.col("h22") + ridge, F.col("h12")
         g1, g2 = F.col("want_docs") - F.col("got_docs"), F.col("want_words") - F.col("got_words")
+        if words_alone:
+            g1, h12 = F.lit(0.0), F.lit(0.0)
         det = h11 * h22 - h12 * h12
         da, db = (g1 * h22 - g2 * h12) / det, (g2 * h11 - g1 * h12) / det
         # Long steps are shortened, which keeps the convex problem from overshooting.

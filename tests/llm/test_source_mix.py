@@ -32,5 +32,17 @@ def test_newton_steps_tilt_rates_by_size(spark):
     assert (odds[2] / odds[1]) == pytest.approx((odds[1] / odds[0]) ** 2, rel=1e-3)
 
 
+def test_words_alone_tilt_rates_by_size(spark):
+    cells = spark.createDataFrame([(s, size, 100) for s in ("grows", "shrinks") for size in (0, 10, 20, 40, 800)], "source_key string, size long, docs long")
+    goals = {"grows": 150_000.0, "shrinks": 20_000.0}
+    rates = {(r.source_key, r.size): r.rate for r in document_rates(cells, spark.createDataFrame(list(goals.items()), "source_key string, target double")).collect()}
+    for source, goal in goals.items():
+        assert sum(size * rate for (s, size), rate in rates.items() if s == source) * 100 == pytest.approx(goal, rel=1e-4)
+        # Odds against the most copies change by the same factor with every word.
+        odds = [rates[source, s] / (3 - rates[source, s]) for s in (10, 20, 40)]
+        assert odds[2] / odds[1] == pytest.approx((odds[1] / odds[0]) ** 2, rel=1e-3)
+    assert rates["grows", 10] < rates["grows", 800] and rates["shrinks", 10] > rates["shrinks", 800]
+
+
 def test_empty_table(no_documents):
     assert mix_sources(no_documents).count() == 0
