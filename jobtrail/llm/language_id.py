@@ -171,12 +171,14 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, carried: tuple
                 names += [model.languages[i] for i in mean.argmax(axis=1)]
                 scores += np.clip(mean.max(axis=1), 0, 1).tolist()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64()), *batch.columns[2:]],
-                ["doc_id", "language", "score", *batch.schema.names[2:]])
+                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64()), *map(batch.column, ("lettered", *carried))],
+                ["doc_id", "language", "score", "lettered", *carried])
 
     text = F.col("text").cast("string")
-    rows = documents.select("doc_id", text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"), *carried)
-    schema = T.StructType([rows.schema[0], T.StructField("language", T.StringType()), T.StructField("score", T.DoubleType()), *rows.schema[2:]])
+    rows = documents.select("doc_id", text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"),
+                            *[c for c in carried if c != "text"])
+    schema = T.StructType([rows.schema["doc_id"], T.StructField("language", T.StringType()), T.StructField("score", T.DoubleType()),
+                           *[rows.schema[c] for c in ("lettered", *carried)]])
     found = rows.mapInArrow(predict, schema)
     return found.select("doc_id", F.when(F.col("lettered"), F.col("language")).otherwise(UNKNOWN).alias("language"),
                         F.when(F.col("lettered"), F.col("score")).otherwise(0.0).alias("score"), "lettered", *carried)

@@ -25,7 +25,7 @@ from jobtrail.llm.tables import stored
 from jobtrail.llm.text_blocks import TERM, find_words, hash_spans, lower_case, text_blocks
 
 PHRASE = 10
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 TEST_BLOCK_TERMS = 1 << 20
 
 INDEX_COLUMNS = "starts array<int>, terms array<long>, lists array<int>, positions array<int>"
@@ -82,7 +82,7 @@ def test_phrases(tests: DataFrame, length: int = PHRASE) -> list[TestPhrases]:
 
 
 def build_index(documents: DataFrame, terms: list[np.ndarray] | None = None) -> DataFrame:
-    """The positional index of all documents, a few megabytes of text to a row.
+    """The positional index of all documents, about two megabytes of text to a row.
 
     Each row holds ``doc_ids``, where each document's positions start, the sorted hashed
     terms, where each term's list starts, and the lists. Documents are one position apart,
