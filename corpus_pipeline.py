@@ -40,10 +40,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Without any labels to learn from, texts with letters stay as they are.
     """
     labelled = docs.withColumn("doc_id", F.monotonically_increasing_id())
-    found = identify_languages(docs.withColumn("document", F.struct(*docs.columns)), labelled, carried=("document",))
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    found = identify_languages(docs.withColumn("document", others), labelled, carried=("text", "document"))
     lang = F.coalesce("document.lang", F.when(F.col("language") != UNKNOWN, F.col("language")))
-    return found.filter("lettered").select(*[lang.alias(c) if c == "lang" else F.col(f"document.`{c}`") for c in docs.columns],
-                                           F.monotonically_increasing_id().alias(ROW))
+    columns = [lang.alias(c) if c == "lang" else F.col("text" if c == "text" else f"document.`{c}`") for c in docs.columns]
+    return found.filter("lettered").select(*columns, F.monotonically_increasing_id().alias(ROW))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
