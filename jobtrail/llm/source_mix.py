@@ -138,11 +138,10 @@ def _rounded(rated: DataFrame, goals: DataFrame, max_copies: int) -> DataFrame:
         return F.greatest(F.lit(0), F.least(cut, F.col("docs") * max_copies)).cast("long")
 
     starts = [i / ROUNDING_OFFSETS for i in range(ROUNDING_OFFSETS)]
-    tried = rows.groupBy("source_key").agg(
-        *[F.sum(copies(F.lit(s)) * F.col("size")).alias(f"t{i}") for i, s in enumerate(starts)]).join(goals, "source_key")
-    best = F.array_min(F.array(*[F.struct(F.abs(F.col(f"t{i}") - F.col("goal")).alias("off"), F.lit(s).alias("start"))
-                                 for i, s in enumerate(starts)]))["start"]
-    return (rows.join(tried.select("source_key", best.alias("start")), "source_key")
+    tried = (rows.withColumn("start", F.explode(F.array(*map(F.lit, starts)))).groupBy("source_key", "start")
+             .agg(F.sum(copies(F.col("start")) * F.col("size")).alias("words")).join(goals, "source_key"))
+    nearest = tried.groupBy("source_key").agg(F.min(F.struct(F.abs(F.col("words") - F.col("goal")).alias("off"), "start"))["start"].alias("start"))
+    return (rows.join(nearest, "source_key")
             .select("source_key", "size", "docs", copies(F.col("start")).alias("cell_copies")))
 
 
