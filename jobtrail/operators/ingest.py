@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 EVENT_KEY = ["execution_run_id", "seq"]
 
+# Parts into which the events of one host name are split when hosts are looked up.
+HOST_SALTS = 8
+
+
 def _run_jobs(runs: DataFrame) -> DataFrame:
     return runs.select(F.col("id").alias("execution_run_id"), "unified_job_id")
 
@@ -99,17 +103,22 @@ def resolve_host(events: DataFrame, jobs: DataFrame, job_templates: DataFrame,
     the template has no inventory, or no host has that name. Uses the events'
     ``unified_job_template_id`` when present (see ``resolve_job``), else adds
     it from ``jobs``.
+
+    Events with one host name, or with none, may be most of the feed. They are dealt over
+    ``HOST_SALTS`` parts by ``seq``, and each part gets a copy of the lookup.
     """
-    lookup = host_lookup(job_templates, hosts)
+    salts = F.explode(F.sequence(F.lit(0), F.lit(HOST_SALTS - 1)))
+    lookup = host_lookup(job_templates, hosts).withColumn("_part", salts)
     with_template = events
     if "unified_job_template_id" not in events.columns:
         job_template = jobs.select(F.col("id").alias("unified_job_id"), "unified_job_template_id")
         with_template = events.join(job_template, "unified_job_id", "left")
     named = F.col("host").isNotNull() & (F.col("host") != F.lit(""))
+    part = F.pmod(F.hash(with_template["seq"]), F.lit(HOST_SALTS))
     cond = ((with_template["unified_job_template_id"] == lookup["unified_job_template_id"])
-            & (with_template["host"] == lookup["name"]) & named)
+            & (with_template["host"] == lookup["name"]) & (part == lookup["_part"]) & named)
     return (with_template.join(lookup, cond, "left")
-            .drop(lookup["unified_job_template_id"]).drop(lookup["name"]))
+            .drop(lookup["unified_job_template_id"]).drop(lookup["name"], lookup["_part"]))
 
 
 def event_ledger(enriched: DataFrame) -> DataFrame:

@@ -220,8 +220,9 @@ def job_status(jobs: DataFrame, runs: DataFrame, transitions: DataFrame) -> Data
                           & ~is_terminal(F.col("from_state"))))
                 .withColumn("to_state", F.col("job_to_state"))
                 .withColumn("terminal", is_terminal(F.col("job_to_state"))))
+    if "unified_job_id" not in for_jobs.columns:
+        for_jobs = for_jobs.join(runs.select(F.col("id").alias(RUN), "unified_job_id"), RUN)
     owned = (for_jobs
-             .join(runs.select(F.col("id").alias(RUN), "unified_job_id"), RUN)
              .join(jobs.select(F.col("id").alias("unified_job_id"),
                                F.col("status").alias("_stored")), "unified_job_id")
              .where(~is_terminal(F.col("_stored"))))
@@ -238,6 +239,54 @@ def job_status(jobs: DataFrame, runs: DataFrame, transitions: DataFrame) -> Data
             .select(*[moved.get(c, F.col(c)).alias(c) for c in jobs.columns]))
 
 
+def run_summary(new_events: DataFrame) -> DataFrame:
+    """One row per run that says all its new events do to it: the highest ``seq``, the
+    ``first`` lifecycle event and the first ``ending``.
+
+    Without reconciler verdicts no other event can move a run: before the first ending all
+    lifecycle events target ``running``, and after it the run is closed. The parts are
+    minima and maxima, so they are combined map-side and summaries of batches can be merged.
+    """
+    state = _lifecycle_state(F.col("event_type"))
+    step = F.struct("arrival", "seq", state.alias("state"), "timestamp")
+    return new_events.groupBy(RUN).agg(
+        F.max("seq").alias("_new_max"),
+        F.min(F.when(state.isNotNull(), step)).alias("first"),
+        F.min(F.when(is_terminal(state), step)).alias("ending"))
+
+
+def summarized_run_state(runs: DataFrame, summary: DataFrame) -> DataFrame:
+    """``run_state`` from one row per run (see ``run_summary``) instead of its transitions."""
+    is_open = ~is_terminal(F.col("state"))
+    moved = ~F.col("state").eqNullSafe(F.col("first.state"))
+    ended_at = F.when(is_open, F.col("ending.timestamp"))
+    return (runs.join(summary, runs["id"] == summary[RUN], "left")
+            .select(
+                "id", "unified_job_id",
+                F.when(is_open, F.coalesce("ending.state", "first.state", "state"))
+                .otherwise(F.col("state")).alias("state"),
+                F.greatest("last_event_seq", "_new_max").alias("last_event_seq"),
+                F.coalesce("started_at", F.when(is_open & moved, F.col("first.timestamp")), ended_at)
+                .alias("started_at"),
+                F.coalesce(ended_at, "finished_at").alias("finished_at")))
+
+
+def summarized_transitions(runs: DataFrame, summary: DataFrame) -> DataFrame:
+    """The accepted transitions, at most two per run, with the run's job: what ``job_status`` needs."""
+    first, ending = F.col("first"), F.col("ending")
+    moved = first.isNotNull() & ~F.col("state").eqNullSafe(first["state"])
+    # When the first lifecycle event is the ending, it is one transition.
+    steps = F.array(F.when(moved & ~first.eqNullSafe(ending), first), ending)
+    return (summary.where(first.isNotNull())
+            .join(runs.where(~is_terminal(F.col("state")))
+                  .select(F.col("id").alias(RUN), "unified_job_id", "state"), RUN)
+            .select(RUN, "unified_job_id", F.col("state").alias("from_state"),
+                    F.explode(F.array_compact(steps)).alias("step"))
+            .select(RUN, "unified_job_id", "from_state", "step.seq", "step.arrival", "step.timestamp",
+                    F.col("step.state").alias("job_to_state"), F.lit(True).alias("accepted"),
+                    F.lit(False).alias("override"), F.col("step.arrival").alias("effect")))
+
+
 def final_states(runs: DataFrame, transitions: DataFrame, order_by: str = "arrival") -> DataFrame:
     """Per run with lifecycle events: the state after its accepted transitions."""
     tie = "seq" if order_by == "arrival" else "arrival"

@@ -66,6 +66,18 @@ def unrecorded(attempts: DataFrame, history: DataFrame | None) -> DataFrame:
     return attempts.join(history.select(*key), key, "left_anti")
 
 
+def claim_with_history(due: DataFrame, pass_at: Column, folder: str,
+                       history: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store the attempts that ended with their lease, then the claims; returns claims and attempts.
+
+    In this order, a job that stops in between leaves the leases expired, and the next one
+    finds the attempts in ``history``.
+    """
+    attempts = _write(unrecorded(ob.expired_lease_attempts(due, pass_at), history),
+                      f"{folder}/attempts", schemas.NOTIFICATION_DELIVERY_ATTEMPTS)
+    return claim(due, pass_at, folder), attempts
+
+
 def _settle(outbox: DataFrame, due: DataFrame, claimed: DataFrame, sent: DataFrame,
             outcomes: DataFrame, folder: str, history: DataFrame | None = None) -> PassResult:
     """Write the attempt rows and the new outbox that follow from stored claims and results.

@@ -168,17 +168,31 @@ class Projection:
     def transitions(self) -> DataFrame:
         return lifecycle.run_transitions(self.lifecycle, self.runs, overrides=self.overrides)
 
+    @cached_property
+    def run_summary(self) -> DataFrame:
+        """What the new events do to each run, one row per run."""
+        return lifecycle.run_summary(ingest.dedup_events(self.events, self.seen_keys))
+
     @cached_property
     def run_state(self) -> DataFrame:
-        return lifecycle.run_state(self.runs, self.transitions, self.events)
+        if self.overrides is not None:
+            return lifecycle.run_state(self.runs, self.transitions, self.events)
+        return lifecycle.summarized_run_state(self.runs, self.run_summary)
 
     @cached_property
     def job_status(self) -> DataFrame:
-        return lifecycle.job_status(self.jobs, self.runs, self.transitions)
+        moves = (self.transitions if self.overrides is not None
+                 else lifecycle.summarized_transitions(self.runs, self.run_summary))
+        return lifecycle.job_status(self.jobs, self.runs, moves)
 
     @cached_property
     def host_summary(self) -> DataFrame:
-        return summaries.host_summary(self.enriched)
+        # The outcome is read from the diagnostic first, so that no JSON text is shuffled.
+        narrow = summaries.with_outcome(self.events).select(
+            "execution_run_id", "seq", "arrival", "timestamp", "host", "outcome")
+        first = ingest.resolve_job(ingest.dedup_events(narrow, self.seen_keys), self.runs, self.jobs)
+        return summaries.host_summary_by_name(
+            first, ingest.host_lookup(self.tables.job_templates, self.tables.hosts))
 
     # Routing -------------------------------------------------------------------
 
@@ -239,6 +253,14 @@ class StagedProjection(Projection):
     def run_state(self) -> DataFrame:
         return lifecycle.run_state(self.runs, self.transitions, self.new_events)
 
+    @cached_property
+    def job_status(self) -> DataFrame:
+        return lifecycle.job_status(self.jobs, self.runs, self.transitions)
+
+    @cached_property
+    def host_summary(self) -> DataFrame:
+        return summaries.host_summary(self.enriched)
+
 
 def current_tables(store: BatchStore, tables: Tables, batch: int | None):
     """Run and job tables as of committed ``batch``.

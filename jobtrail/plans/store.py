@@ -16,6 +16,7 @@ Paths may be on any Hadoop file system the cluster shares.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -84,6 +85,19 @@ class BatchStore:
         (writer.partitionBy(by) if by else writer).parquet(path)
         return self.spark.read.schema(self.schemas[name]).parquet(path)
 
+    def write_batch(self, batch: int, tables: dict[str, DataFrame]) -> bool:
+        """Write ``tables`` as one batch and commit it; False if it was committed before.
+
+        The tables are independent Spark jobs, submitted together.
+        """
+        if self.is_committed(batch):
+            return False
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            for done in [pool.submit(self.write, name, batch, df) for name, df in tables.items()]:
+                done.result()
+        self.commit(batch)
+        return True
+
     def empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], self.schemas[name])
 
