@@ -13,7 +13,9 @@ outbox is the old one with the touched rows replaced by key.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -35,6 +37,8 @@ KEY = "idempotency_key"
 OUTBOX_COLUMNS = schemas.NOTIFICATION_DELIVERIES.fieldNames()
 ATTEMPT_COLUMNS = schemas.NOTIFICATION_DELIVERY_ATTEMPTS.fieldNames()
 SEND_TIMEOUT_SECONDS = 30.0
+SENDS_IN_FLIGHT = 16
+MESSAGES_PER_TASK = 1000
 
 # Failure codes and reasons the outbox itself records.
 LEASE_EXPIRED_CODE = "worker_lease_expired"
@@ -166,39 +170,44 @@ SEND_RESULT_SCHEMA = T.StructType([
 ])
 
 
-def _send_batches(sender: Sender, timeout: float):
+def _send_batches(sender: Sender, timeout: float, in_flight: int):
+    def send_one(key, attempt, target_type, config, message):
+        kind, code, reason, retryable = "none", None, None, None
+        try:
+            sender(target_type, config, message, key, int(attempt), timeout)
+        except DeliveryFailure as failure:
+            kind, code, reason, retryable = ("typed", failure.code, failure.reason,
+                                             bool(failure.retryable))
+        except Exception:
+            # The text of an untyped error may quote secrets: keep none of it.
+            kind = "untyped"
+        return key, int(attempt), kind, code, reason, retryable
+
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for key, attempt, target_type, config, message in zip(
-                    batch[KEY], batch["attempt_count"], batch["current_type"],
-                    batch["config"], batch["message"]):
-                kind, code, reason, retryable = "none", None, None, None
-                try:
-                    sender(target_type, config, message, key, int(attempt), timeout)
-                except DeliveryFailure as failure:
-                    kind, code, reason, retryable = ("typed", failure.code, failure.reason,
-                                                     bool(failure.retryable))
-                except Exception:
-                    # The text of an untyped error may quote secrets: keep none of it.
-                    kind = "untyped"
-                rows.append((key, int(attempt), kind, code, reason, retryable))
-            yield pd.DataFrame(rows, columns=SEND_RESULT_SCHEMA.fieldNames()).astype(
-                {"attempt_number": "int32"})
+        with ThreadPoolExecutor(max_workers=in_flight) as pool:
+            for batch in batches:
+                rows = list(pool.map(send_one, batch[KEY], batch["attempt_count"], batch["current_type"],
+                                     batch["config"], batch["message"]))
+                yield pd.DataFrame(rows, columns=SEND_RESULT_SCHEMA.fieldNames()).astype(
+                    {"attempt_number": "int32"})
     return send
 
 
-def dispatch_deliveries(claimed: DataFrame, sender: Sender,
-                        timeout: float = SEND_TIMEOUT_SECONDS) -> DataFrame:
+def dispatch_deliveries(claimed: DataFrame, sender: Sender, timeout: float = SEND_TIMEOUT_SECONDS,
+                        in_flight: int = SENDS_IN_FLIGHT, per_task: int = MESSAGES_PER_TASK) -> DataFrame:
     """Send each claimed row once through ``sender``; one result row per message.
 
     ``claimed`` holds ``sending`` rows with an available target, their
-    ``current_type``, ``config`` and ``message``. Sends run in Python workers
-    over Arrow batches, spread over the input partitions. Every action on
+    ``current_type``, ``config`` and ``message``. It is counted first, and the messages are
+    dealt by key into tasks of about ``per_task``, however small their files are. A task has
+    up to ``in_flight`` sends under way at once, so that one slow target does not hold up
+    the others; ``sender`` must allow calls from several threads. Every action on
     the result sends again, so callers write it once and read it back.
     """
     payload = claimed.select(KEY, "attempt_count", "current_type", "config", "message")
-    return payload.mapInPandas(_send_batches(sender, timeout), SEND_RESULT_SCHEMA)
+    tasks = max(1, math.ceil(claimed.count() / per_task))
+    return payload.repartition(tasks, KEY).mapInPandas(
+        _send_batches(sender, timeout, in_flight), SEND_RESULT_SCHEMA)
 
 
 def classify_outcomes(results: DataFrame, unavailable: DataFrame | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from collections import Counter
 
 import pytest
@@ -232,3 +233,31 @@ def test_failed_deliveries_are_tried_again(spark, case, scratch):
     assert spark_rows(final) == outbox_rows(want)
     first_new = {k: rows[k]["attempt_count"] + 1 for k in codes}
     assert all(r.attempt_number >= first_new[r.idempotency_key] for r in attempts.collect() if r.idempotency_key in codes)
+
+
+def test_one_slow_target_does_not_hold_up_the_others(spark, scratch):
+    def send(target_type, config, message, key, attempt, timeout):
+        if target_type == "slow":
+            time.sleep(2)
+        with open(f"{scratch}/{key}", "a") as log:
+            log.write(f"{time.time()}\n")
+
+    # Made-up messages; every tenth one goes to a slow target.
+    claimed = spark.range(100).selectExpr(
+        "string(id) AS idempotency_key", "1 AS attempt_count",
+        "if(id % 10 = 0, 'slow', 'quick') AS current_type", "'{}' AS config", "'{}' AS message")
+    sent = ob.dispatch_deliveries(claimed, send, in_flight=16).collect()
+    assert Counter(r.idempotency_key for r in sent) == Counter(str(i) for i in range(100))
+    times = {}
+    for i in range(100):
+        with open(f"{scratch}/{i}") as log:
+            times[i], = [float(line) for line in log]
+    assert max(t for i, t in times.items() if i % 10) < min(t for i, t in times.items() if i % 10 == 0)
+
+
+def test_messages_are_dealt_to_tasks_by_their_number(spark):
+    claimed = spark.range(0, 900, 1, 1).selectExpr(
+        "string(id) AS idempotency_key", "1 AS attempt_count", "'quick' AS current_type", "'{}' AS config", "'{}' AS message")
+    sent = ob.dispatch_deliveries(claimed, lambda *message: None, per_task=100)
+    sizes = [r["count"] for r in sent.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 900 and len(sizes) == 9 and max(sizes) < 200
