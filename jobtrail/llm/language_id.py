@@ -5,7 +5,7 @@ over each window, the largest response of each filter is kept, and a softmax lay
 those into language probabilities. A text's probabilities are the mean of its windows',
 weighted by how many letters they hold. Letter case, digits and punctuation play no part.
 
-The network is trained in numpy on a bounded sample of labelled texts. A text that is null
+The network is trained in numpy on the whole texts of a bounded sample of labelled rows. A text that is null
 or has no letter gets the language ``und`` and a score of 0; so does every text when
 there is nothing to learn from.
 """
@@ -27,8 +27,8 @@ from jobtrail.llm.text_blocks import text_blocks
 WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-TEXTS_PER_LANGUAGE = 600
-WINDOWS_PER_TEXT = 4
+TEXTS_PER_LANGUAGE = 200
+TRAINING_STEPS = 1800
 STEP = 512  # windows at a time, so that responses stay in a few megabytes
 UNKNOWN = "und"
 
@@ -68,7 +68,10 @@ class ByteConvNet:
 
 
 def train(windows: np.ndarray, labels: list[str], epochs: int = 12, batch: int = 64, rate: float = 0.01) -> ByteConvNet:
-    """Fit a network to labelled windows with Adam; the result depends on the data alone."""
+    """Fit a network to labelled windows with Adam; the result depends on the data alone.
+
+    Windows come in random order, ``epochs`` times or until ``TRAINING_STEPS`` batches are done.
+    """
     rng = np.random.default_rng(7)
     languages = sorted(set(labels))
     truth = np.searchsorted(languages, labels)
@@ -80,6 +83,8 @@ def train(windows: np.ndarray, labels: list[str], epochs: int = 12, batch: int =
     first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
     for _ in range(epochs):
         for rows in np.array_split(rng.permutation(len(windows)), max(1, len(windows) // batch)):
+            if step == TRAINING_STEPS:
+                return net
             x = windows[rows]
             pooled, responses = net.responses(x)
             error = net.probabilities(pooled)
@@ -114,17 +119,17 @@ def cut_windows(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def training_windows(documents: DataFrame, label: str = "lang", per_label: int = TEXTS_PER_LANGUAGE) -> tuple[np.ndarray, list[str]]:
-    """Windows of at most ``per_label`` texts of each language, long and short ones."""
+    """The whole texts of at most ``per_label`` rows of each language, cut into long and short windows."""
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, kept = [], []
             for doc, text, lang in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", label))):
                 data, rng = np.frombuffer(text.encode(), np.uint8), np.random.default_rng(abs(hash(doc)))
-                for i in range(WINDOWS_PER_TEXT):
-                    # Every other window is short, so that the network also learns from few words.
-                    size = WINDOW if i % 2 == 0 else int(rng.integers(8, 64))
-                    at = int(rng.integers(0, max(1, len(data) - size + 1)))
-                    part = _CODES[data[at:at + size]]
+                # Every other window is short, so that the network also learns from few words.
+                sizes = rng.integers(8, 64, 2 * (len(data) // WINDOW + 1))
+                sizes[::2] = WINDOW
+                ends = np.cumsum(sizes)
+                for part in np.split(_CODES[data], ends[ends < len(data)]):
                     if (part != 0x20).sum() > 1:
                         owners.append(lang)
                         kept.append(part.tobytes().ljust(WINDOW, b" "))

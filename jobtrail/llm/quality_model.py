@@ -3,7 +3,7 @@
 Labels say whether a whole document is good, not which part of it makes it so. Every
 passage is encoded, a gated attention layer weighs the passages of a document against
 each other, and the weighted mean of their encodings gives the score. Attention and
-classifier are learnt together from document labels, in numpy, on a bounded sample.
+classifier are learnt together from document labels, in numpy, on the whole texts of a bounded sample of rows.
 
 Null and empty texts count as one passage without words and get a score like any other.
 When there is nothing to learn from, every score is 0.5.
@@ -26,7 +26,6 @@ PASSAGE_WORDS = 64
 LEXICAL_BINS = 32
 HIDDEN = 16
 TEXTS_PER_LABEL = 1500
-TRAINING_PASSAGES = 256
 
 _UPPER, _LOWER, _DIGIT = byte_class((0x41, 0x5A)), byte_class((0x61, 0x7A)), byte_class((0x30, 0x39))
 _MARKS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -129,18 +128,13 @@ def train(passages: np.ndarray, first: np.ndarray, labels: np.ndarray, good_shar
 
 
 def training_passages(documents: DataFrame, known: DataFrame, label: str, per_label: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Encoded passages of at most ``per_label`` documents of each label.
-
-    The sample takes at most 256 passages of a document, evenly spread over it.
-    """
+    """All passages, encoded, of at most ``per_label`` documents of each label."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = []
             for block in text_blocks(batch.column("text")):
                 passages, first = encode_passages(block)
-                for low, high in zip(first[:-1], first[1:]):
-                    take = np.unique(np.linspace(low, high - 1, min(high - low, TRAINING_PASSAGES)).astype(int))
-                    values.append(passages[take].tobytes())
+                values += [passages[low:high].tobytes() for low, high in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column(label), pa.array(values, pa.binary())], ["doc_id", "label", "passages"])
 
     chosen = labelled_ids(known, label, per_label)

@@ -2,8 +2,8 @@
 
 import random
 
-from jobtrail.llm.language_id import identify_languages
-from jobtrail.llm.quality_model import score_quality
+from jobtrail.llm.language_id import identify_languages, training_windows
+from jobtrail.llm.quality_model import PASSAGE_WORDS, score_quality, training_passages
 from tests.llm.conftest import words
 
 ALPHABETS = {"xa": "aeioumnprst", "xb": "aeiouäökhtv", "xc": "ыиаонтсвл"}
@@ -37,3 +37,15 @@ def test_quality_of_unseen_texts(spark, odd_documents, no_documents):
     assert score_quality(odd_documents, docs).filter("score BETWEEN 0 AND 1").count() == odd_documents.count()
     assert score_quality(odd_documents, docs.limit(0)).filter("score = 0.5").count() == odd_documents.count()
     assert score_quality(no_documents, docs).count() == 0
+
+
+def test_models_learn_from_whole_texts(spark):
+    # Only the end of these made-up texts tells which label they have.
+    rng = random.Random(3)
+    rows = [(i, words(rng, 3000, "aeiou") + " " + words(rng, 500, "bcdf" if i % 2 else "klmn"), i % 2) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    windows, labels = training_windows(docs.withColumn("lang", docs.quality.cast("string")))
+    letters = sum(len(text) - text.count(" ") for _, text, _ in rows)
+    assert len(windows) == len(labels) and (windows != 0x20).sum() > 0.99 * letters
+    passages, first, truth = training_passages(docs, docs.select("doc_id", "quality"), "quality", 10)
+    assert len(truth) == 8 and first[-1] == len(passages) == 8 * -(-3500 // PASSAGE_WORDS)
