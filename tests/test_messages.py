@@ -49,6 +49,13 @@ def test_invalid_events_and_null_values(spark):
     assert {r.arrival: r.reason for r in quarantined.collect()} == {1: UNREADABLE, 2: "bad_run_id", 3: "bad_run_id", 4: "null_seq"}
 
 
+def test_each_message_is_parsed_at_most_twice(spark):
+    valid, quarantined = split_messages(spark.createDataFrame([(1, json.dumps(EVENT))], "arrival long, value string"))
+    for rows in (valid, quarantined):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert 1 <= plan.count("from_json") <= 2
+
+
 def test_stream_gives_the_same_rows(spark, scratch):
     folder, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     messages = spark.createDataFrame([(i, json.dumps(EVENT | {"seq": i})[:400 if i % 3 else 30]) for i in range(30)], "arrival long, value string")
