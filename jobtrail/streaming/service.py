@@ -103,13 +103,14 @@ def run_service(spark: SparkSession, location: str, sender: ob.Sender,
                 timeout: float = ob.SEND_TIMEOUT_SECONDS,
                 deliver_from: dt.datetime | str | None = None,
                 event_feed: str | None = None, chunk_feed: str | None = None,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Run both streams and the delivery worker over ``location``; tables go under ``output``.
 
     New deliveries are enqueued at ``as_of``; the first delivery pass runs at
     ``deliver_from`` (default: ``as_of``). The feeds are read from ``event_feed`` and
-    ``chunk_feed`` where given, ``max_files_per_trigger`` files at a time; files that were written
-    together are not in order of arrival among themselves, so they must be read together. Returns the outbox counts per target and status at the end.
+    ``chunk_feed`` where given, ``max_files_per_trigger`` files at a time (default: by size, see
+    ``intake``); files that were written together are not in order of arrival among themselves,
+    so they must be read together. Returns the outbox counts per target and status at the end.
     """
     output = output or scratch_folder(spark, "service")
     start = as_timestamp(deliver_from or as_of)
