@@ -56,27 +56,33 @@ def order_sensitive_runs(by_arrival: DataFrame, by_seq: DataFrame) -> DataFrame:
             .where(~F.col("state_by_arrival").eqNullSafe(F.col("state_by_seq"))))
 
 
-def redelivery_report(resolved: DataFrame, new_events: DataFrame) -> DataFrame:
+def with_digest(events: DataFrame) -> DataFrame:
+    """Key, arrival and type of each event, and a ``digest`` of all compared columns.
+
+    Each value is written with its length, and null as ``-``, so rows that differ have
+    different texts under the SHA-256 digest.
+    """
+    texts = [F.unix_micros(c).cast("string") if c == "timestamp" else F.col(c) for c in COMPARED_COLUMNS]
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return events.select(*EVENT_KEY, "arrival", "event_type", F.unhex(F.sha2(F.concat(*parts), 256)).alias("digest"))
+
+
+def redelivery_report(events: DataFrame, runs: DataFrame) -> DataFrame:
     """Per known run: feed rows, new events, redeliveries, and copies that disagree.
 
-    Each copy is compared with the first arrival of its key through an
-    equi-join on the key; a hot key is split by adaptive skew handling.
+    ``events`` are valid events as ``with_digest`` gives them. Equal copies of a key are counted
+    before the shuffle, and only its different versions are then put in order of arrival.
     """
-    first = new_events.select(*EVENT_KEY, "arrival",
-                              *[F.col(c).alias(f"_first_{c}") for c in COMPARED_COLUMNS])
-    rows = resolved.select(*EVENT_KEY, F.col("arrival").alias("_arrival"), *COMPARED_COLUMNS)
-    joined = rows.join(first, EVENT_KEY)
-    differs = None
-    for c in COMPARED_COLUMNS:
-        d = ~F.col(c).eqNullSafe(F.col(f"_first_{c}"))
-        differs = d if differs is None else differs | d
-    type_differs = ~F.col("event_type").eqNullSafe(F.col("_first_event_type"))
-    per_run = joined.groupBy(RUN).agg(
-        F.count(F.lit(1)).alias("feed_rows"),
-        F.count_if(differs).alias("changed_copies"),
-        F.count_if(type_differs).alias("type_changes"))
-    news = new_events.groupBy(RUN).agg(F.count(F.lit(1)).alias("new_events"))
-    return (per_run.join(news, RUN)
+    versions = events.groupBy(*EVENT_KEY, "event_type", "digest").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("arrival").alias("arrival"))
+    of_key = Window.partitionBy(*EVENT_KEY).orderBy("arrival")
+    ranked = versions.select(RUN, "copies", (F.row_number().over(of_key) == 1).alias("first"),
+                             (~F.col("event_type").eqNullSafe(F.first("event_type").over(of_key))).alias("type_differs"))
+    per_run = ranked.groupBy(RUN).agg(
+        F.sum("copies").alias("feed_rows"), F.count_if("first").alias("new_events"),
+        F.sum(F.when(F.col("first"), 0).otherwise(F.col("copies"))).alias("changed_copies"),
+        F.sum(F.when(F.col("type_differs"), F.col("copies")).otherwise(0)).alias("type_changes"))
+    return (per_run.join(runs.select(F.col("id").alias(RUN)).hint("merge"), RUN, "left_semi")
             .select(RUN, "feed_rows", "new_events",
                     (F.col("feed_rows") - F.col("new_events")).alias("redeliveries"),
                     "changed_copies", "type_changes"))

@@ -265,7 +265,7 @@ def order_sensitive_runs(spark: SparkSession, location: str) -> DataFrame:
 def redelivery_report(spark: SparkSession, location: str) -> DataFrame:
     """Per run: redeliveries and copies that disagree with the first arrival."""
     p = _projection(spark, location)
-    return reports.redelivery_report(p.resolved, p.new_events)
+    return reports.redelivery_report(reports.with_digest(p.events), p.runs)
 
 
 def seq_gap_report(spark: SparkSession, location: str) -> DataFrame:
