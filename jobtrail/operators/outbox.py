@@ -244,7 +244,7 @@ def _settle_join(claimed: DataFrame, outcomes: DataFrame) -> DataFrame:
                              F.col("failure_code").alias("_code"),
                              F.col("failure_reason").alias("_reason"),
                              F.col("retryable").alias("_retryable"))
-    return (claimed.join(result, KEY)
+    return (claimed.join(result.hint("merge"), KEY)
             .where((F.col("status") == "sending")
                    & (F.col("attempt_count") == F.col("attempt_number"))))
 
@@ -311,5 +311,5 @@ def requeue_failed(outbox: DataFrame, targets: DataFrame, as_of: dt.datetime | s
 def replace_rows(outbox: DataFrame, changed: DataFrame) -> DataFrame:
     """The outbox with every row of ``changed`` replacing the stored row of the same key."""
     changed = changed.select(*OUTBOX_COLUMNS)
-    return outbox.select(*OUTBOX_COLUMNS).join(changed.select(KEY), KEY, "left_anti") \
+    return outbox.select(*OUTBOX_COLUMNS).join(changed.select(KEY).hint("merge"), KEY, "left_anti") \
         .unionByName(changed)

@@ -63,7 +63,7 @@ def unrecorded(attempts: DataFrame, history: DataFrame | None) -> DataFrame:
     if history is None:
         return attempts
     key = [ob.KEY, "attempt_number"]
-    return attempts.join(history.select(*key), key, "left_anti")
+    return attempts.join(history.select(*key).hint("merge"), key, "left_anti")
 
 
 def claim_with_history(due: DataFrame, pass_at: Column, folder: str,
@@ -122,7 +122,7 @@ def finish_pass(outbox: DataFrame, shared: DataFrame, targets: DataFrame, folder
     """
     spark = shared.sparkSession
     claimed = spark.read.schema(CLAIMED).parquet(f"{folder}/claimed")
-    due = shared.join(claimed.select(ob.KEY, "pass_at"), ob.KEY)
+    due = shared.join(claimed.select(ob.KEY, "pass_at").hint("merge"), ob.KEY)
     if results_stored:
         sent = spark.read.schema(ob.SEND_RESULT_SCHEMA).parquet(f"{folder}/sent")
         sending = ob.resolve_targets(claimed.where(F.col("status") == "sending"), targets)
