@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from jobtrail.operators import ingest, reports
 from jobtrail.operators import outbox as ob
 from jobtrail.plans.store import overlay
-from jobtrail.sources.tables import Tables
 
 
-def test_joins_of_growing_tables_stay_off_the_driver(spark, sf001):
+def test_joins_of_growing_tables_stay_off_the_driver(spark):
     """Tables that grow with the feed are joined by a shuffle; a broadcast would collect them first."""
-    tables = Tables(spark, sf001)
-    outbox = tables.notification_deliveries
-    changed = ob.replace_rows(outbox, outbox.where("status = 'failed'"))
-    run_jobs = ingest.resolve_job(tables.job_event_feed, tables.execution_runs)
-    for df in (changed, run_jobs, overlay(tables.execution_runs.limit(5), tables.execution_runs)):
+    outbox = spark.range(9).select(*[F.col("id").cast("string").alias(c) for c in ob.OUTBOX_COLUMNS])
+    events = spark.range(9).selectExpr("string(id) AS execution_run_id", "id AS seq")
+    runs = spark.range(9).selectExpr("string(id) AS id", "id AS unified_job_id")
+    changed = ob.replace_rows(outbox, outbox.where("status = '3'"))
+    run_jobs = ingest.resolve_job(events, runs)
+    for df in (changed, run_jobs, overlay(runs.where("id < '5'"), runs)):
         assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
 
 
