@@ -75,20 +75,21 @@ def unresolved_events(spark: SparkSession, location: str) -> DataFrame:
 
 def dedup_events(spark: SparkSession, location: str) -> DataFrame:
     """New events: the first arrival of each (run, seq) of known runs."""
-    return _projection(spark, location).new_events.select(
+    p = _projection(spark, location)
+    return ingest.whole_events(p.events, p.placed).select(
         "arrival", RUN, "seq", "event_type", "timestamp", "host", "task_name", "play_name",
         "stdout_snippet", "event_data", "diagnostic")
 
 
 def event_payload(spark: SparkSession, location: str) -> DataFrame:
     """The stored payload of each new event."""
-    return ingest.event_payload(_projection(spark, location).new_events).select(
-        RUN, "seq", "event_data")
+    p = _projection(spark, location)
+    return ingest.whole_events(ingest.event_payload(p.events), p.placed).select(RUN, "seq", "event_data")
 
 
 def resolve_host(spark: SparkSession, location: str) -> DataFrame:
     """Each new event's inventory host id, null when it cannot be found."""
-    return _projection(spark, location).enriched.select(
+    return _projection(spark, location).hosted.select(
         RUN, "seq", "unified_job_id", "host", "host_id")
 
 
@@ -294,7 +295,7 @@ def host_outcome_ranking(spark: SparkSession, location: str, k: int = 20) -> Dat
 def unmatched_hosts(spark: SparkSession, location: str) -> DataFrame:
     """Reported host names that matched no inventory host, with reason."""
     p = _projection(spark, location)
-    return reports.unmatched_hosts(p.enriched, p.jobs, p.tables.job_templates)
+    return reports.unmatched_hosts(p.hosted, p.jobs, p.tables.job_templates)
 
 
 def chunk_coverage(spark: SparkSession, location: str) -> DataFrame:
@@ -339,7 +340,7 @@ def run_duration_quantiles(spark: SparkSession, location: str) -> DataFrame:
 def distinct_hosts_per_template(spark: SparkSession, location: str) -> DataFrame:
     """Approximate distinct hosts each job template touched."""
     p = _projection(spark, location)
-    return reports.distinct_hosts_per_template(p.enriched, p.jobs, p.tables.job_templates)
+    return reports.distinct_hosts_per_template(p.hosted, p.jobs, p.tables.job_templates)
 
 
 # Batch jobs ----------------------------------------------------------------

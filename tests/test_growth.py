@@ -2,11 +2,47 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from jobtrail.operators import ingest, reports
 from jobtrail.operators import outbox as ob
+from jobtrail.plans.projection import Projection
 from jobtrail.plans.store import overlay
+from jobtrail.sources.tables import Tables
+from tests.test_plans import plan_of
+
+
+def shuffles_of(df, column: str) -> int:
+    """How many exchanges of the plan move ``column``."""
+    moved = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[([^\n]*)\]", plan_of(df))
+    return sum(f"{column}#" in columns for columns in moved)
+
+
+def test_event_texts_are_shuffled_once(spark, sf001):
+    """Jobs, templates and hosts are looked up for narrow rows, which are then joined to the texts."""
+    assert shuffles_of(Projection.of_feed(Tables(spark, sf001)).staged, "stdout_snippet") == 1
+
+
+def test_events_of_unknown_runs_are_found_in_place(spark):
+    """Made-up events: two of a run that is not registered, one of a known run."""
+    events = spark.sql("SELECT * FROM VALUES ('a', 1, 'x'), ('b', 1, 'y'), ('b', 2, 'z') AS t(execution_run_id, seq, text)")
+    held = ingest.unresolved_events(events.repartition(3), spark.sql("SELECT 'a' AS id"))
+    assert sorted(r.text for r in held.collect()) == ["y", "z"]
+    assert "BroadcastHashJoin" in plan_of(held, "simple")
+
+
+def test_hosts_are_listed_once_for_templates_that_share_an_inventory(spark):
+    """The lookup grows with the hosts, not with hosts times templates."""
+    templates = spark.range(50).selectExpr("id AS unified_job_template_id", "1L AS inventory_id")
+    both = spark.sql("SELECT 7L AS unified_job_template_id, 2L AS inventory_id")
+    hosts = spark.range(40).selectExpr("id + 100 AS id", "id % 2 + 1 AS inventory_id", "concat('h', id div 2) AS name")
+    assert ingest.host_lookup(templates, hosts).count() == 20
+    events = spark.sql("SELECT * FROM VALUES (1L, 7L, 'h3'), (2L, 8L, 'h3') AS t(seq, unified_job_template_id, host)")
+    only_second = hosts.where("inventory_id = 2 OR name <> 'h3'")
+    found = ingest.resolve_host(events, None, templates.unionByName(both), only_second)
+    assert {r.seq: r.host_id for r in found.collect()} == {1: 107, 2: None}
 
 
 def test_joins_of_growing_tables_stay_off_the_driver(spark):
