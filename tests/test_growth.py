@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from jobtrail.operators import ingest, reports
+from jobtrail.operators import ingest, reports, routing
 from jobtrail.operators import outbox as ob
 from jobtrail.plans.projection import Projection
 from jobtrail.plans.store import overlay
@@ -25,6 +25,20 @@ def test_event_texts_are_shuffled_once(spark, sf001):
     assert shuffles_of(Projection.of_feed(Tables(spark, sf001)).staged, "stdout_snippet") == 1
 
 
+def test_matches_are_not_shuffled(spark, sf001):
+    """Many policies can match one occurrence, so stored keys are looked up before they do."""
+    assert shuffles_of(Projection.of_feed(Tables(spark, sf001)).enqueued, "policy_id") == 0
+
+
+def test_stored_keys_are_found_by_occurrence(spark):
+    """Made-up keys, one of them of another kind of occurrence."""
+    outbox = spark.sql("SELECT * FROM VALUES ('job-event:r:1:policy:7'), ('job-event:r:1:policy:8'), "
+                       "('workflow-approval:r:2:policy:7') AS t(idempotency_key)")
+    occurrences = spark.sql("SELECT * FROM VALUES ('r:1'), ('r:2') AS t(occurrence_id)")
+    found = {r.occurrence_id: r.stored_keys for r in routing.with_stored_keys(occurrences, outbox).collect()}
+    assert sorted(found["r:1"]) == ["job-event:r:1:policy:7", "job-event:r:1:policy:8"] and found["r:2"] is None
+
+
 def test_events_of_unknown_runs_are_found_in_place(spark):
     """Made-up events: two of a run that is not registered, one of a known run."""
     events = spark.sql("SELECT * FROM VALUES ('a', 1, 'x'), ('b', 1, 'y'), ('b', 2, 'z') AS t(execution_run_id, seq, text)")
