@@ -25,6 +25,12 @@ def test_event_texts_are_shuffled_once(spark, sf001):
     assert shuffles_of(Projection.of_feed(Tables(spark, sf001)).staged, "stdout_snippet") == 1
 
 
+def test_event_texts_are_sorted_once(spark, sf001):
+    """Texts go to their shuffle unsorted; only first arrivals are sorted, to tell copies apart."""
+    plan = plan_of(Projection.of_feed(Tables(spark, sf001)).staged)
+    assert len(re.findall(r"\(\d+\) Sort\nInput \[\d+\]: \[[^\n]*stdout_snippet#", plan)) == 1
+
+
 def test_matches_are_not_shuffled(spark, sf001):
     """Many policies can match one occurrence, so stored keys are looked up before they do."""
     assert shuffles_of(Projection.of_feed(Tables(spark, sf001)).enqueued, "policy_id") == 0
