@@ -35,8 +35,10 @@ IDLE_SECONDS = 1.0
 class DeliveryWorker:
     """Delivery passes over the shared outbox, each stored under ``root/pass=N``.
 
-    A pass stores only rows that the worker has touched so far; they take the place of the
-    shared outbox's rows of the same key.
+    A pass stores the rows that it delivered and those that earlier passes left scheduled. Rows
+    without a due time never change again and stay where they are, so a pass costs what
+    is still under way, not all that was ever sent. Stored rows take the place of the shared
+    outbox's rows of the same key.
     """
 
     def __init__(self, spark: SparkSession, location: str, output: str):
@@ -48,11 +50,11 @@ class DeliveryWorker:
                                            self.tables)
         last = self.passes.last_committed()
         self.next = 0 if last is None else last + 1
-        self.touched = (spark.createDataFrame([], schemas.NOTIFICATION_DELIVERIES) if last is None
-                        else self._read(last, "outbox", schemas.NOTIFICATION_DELIVERIES))
+        self.scheduled = (spark.createDataFrame([], schemas.NOTIFICATION_DELIVERIES) if last is None
+                          else self._read(last, "outbox", schemas.NOTIFICATION_DELIVERIES).where(ob.due_at().isNotNull()))
         if self.passes.exists(f"pass={self.next}", "claimed", "_SUCCESS"):
             results = self.passes.exists(f"pass={self.next}", "sent", "_SUCCESS")
-            self._finished(delivery.finish_pass(self.touched, self.outbox(),
+            self._finished(delivery.finish_pass(self.scheduled, self.outbox(),
                                                 self.tables.notification_templates,
                                                 self._folder(), results))
 
@@ -64,12 +66,13 @@ class DeliveryWorker:
 
     def _finished(self, result: delivery.PassResult) -> None:
         self.passes.commit(self.next)
-        self.touched = result.outbox
+        self.scheduled = result.outbox.where(ob.due_at().isNotNull())
         self.next += 1
 
     def outbox(self) -> DataFrame:
         """The whole outbox as it stands now."""
-        return overlay(self.touched, self.projection.outbox(), key=ob.KEY)
+        finished = self._history("outbox", schemas.NOTIFICATION_DELIVERIES).where(ob.due_at().isNull())
+        return overlay(finished.unionByName(self.scheduled), self.projection.outbox(), key=ob.KEY)
 
     def _history(self, name: str, schema) -> DataFrame:
         paths = [f"{self.root}/pass={n}/{name}" for n in self.passes.committed_batches()]
@@ -93,7 +96,7 @@ class DeliveryWorker:
         """Deliver ``due`` rows at ``pass_at``; false if there are none."""
         if due.isEmpty():
             return False
-        self._finished(delivery.run_pass(self.touched, self.tables.notification_templates, sender,
+        self._finished(delivery.run_pass(self.scheduled, self.tables.notification_templates, sender,
                                          pass_at, due, self._folder(), timeout))
         return True
 
@@ -124,8 +127,8 @@ def run_service(spark: SparkSession, location: str, sender: ob.Sender,
             time.sleep(IDLE_SECONDS)
     events.awaitTermination()
     chunks.awaitTermination()
-    scheduled = ob.due_at()
-    while worker.run_pass(worker.outbox().withColumn("due_at", scheduled).where(scheduled.isNotNull()),
-                          F.greatest(F.col("due_at"), start), sender, timeout):
-        pass
+    # The first pass takes all scheduled rows; from then on the worker holds those that are left.
+    left = worker.outbox().where(ob.due_at().isNotNull())
+    while worker.run_pass(left.withColumn("due_at", ob.due_at()), F.greatest(F.col("due_at"), start), sender, timeout):
+        left = worker.scheduled
     return reports.outbox_status_counts(worker.outbox())

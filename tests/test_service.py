@@ -26,6 +26,11 @@ def test_restart_after_claims(spark, sf001, scratch):
     delivered = attempts.where("outcome = 'delivered'").groupBy(ob.KEY).count()
     assert delivered.where("count > 1").isEmpty() and not delivered.isEmpty()
 
+    # A finished delivery is stored by one pass only.
+    stored = [spark.read.parquet(f"{scratch}/delivery/pass={n}/outbox") for n in range(worker.next)]
+    finished = [{r[0] for r in rows.where(ob.due_at().isNull()).select(ob.KEY).collect()} for rows in stored]
+    assert len(finished) > 1 and sum(map(len, finished)) == len(set().union(*finished))
+
     before, passes = worker.sent().count(), worker.next
     run_service(spark, sf001, fake_sender, scratch).collect()
     again = DeliveryWorker(spark, sf001, scratch)
