@@ -39,6 +39,8 @@ ATTEMPT_COLUMNS = schemas.NOTIFICATION_DELIVERY_ATTEMPTS.fieldNames()
 SEND_TIMEOUT_SECONDS = 30.0
 SENDS_IN_FLIGHT = 16
 MESSAGES_PER_TASK = 1000
+# Beyond so many tasks, each gets more messages: every task reports to Spark's driver.
+MOST_SEND_TASKS = 200
 
 # Failure codes and reasons the outbox itself records.
 LEASE_EXPIRED_CODE = "worker_lease_expired"
@@ -199,13 +201,15 @@ def dispatch_deliveries(claimed: DataFrame, sender: Sender, timeout: float = SEN
 
     ``claimed`` holds ``sending`` rows with an available target, their
     ``current_type``, ``config`` and ``message``. It is counted first, and the messages are
-    dealt by key into tasks of about ``per_task``, however small their files are. A task has
+    dealt by key into tasks of about ``per_task``, however small their files are, but into no
+    more than ``MOST_SEND_TASKS`` or the cluster's cores. A task has
     up to ``in_flight`` sends under way at once, so that one slow target does not hold up
     the others; ``sender`` must allow calls from several threads. Every action on
     the result sends again, so callers write it once and read it back.
     """
     payload = claimed.select(KEY, "attempt_count", "current_type", "config", "message")
-    tasks = max(1, math.ceil(claimed.count() / per_task))
+    most = max(MOST_SEND_TASKS, claimed.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(most, max(1, math.ceil(claimed.count() / per_task)))
     return payload.repartition(tasks, KEY).mapInPandas(
         _send_batches(sender, timeout, in_flight), SEND_RESULT_SCHEMA)
 

@@ -45,6 +45,13 @@ def test_stored_keys_are_found_by_occurrence(spark):
     assert sorted(found["r:1"]) == ["job-event:r:1:policy:7", "job-event:r:1:policy:8"] and found["r:2"] is None
 
 
+def test_send_tasks_are_bounded(spark):
+    """Every task reports to Spark's driver, so their number must not follow the messages."""
+    claimed = spark.range(300).selectExpr("string(id) AS idempotency_key", "1 AS attempt_count", "'' AS current_type",
+                                          "'' AS config", "'' AS message")
+    assert ob.dispatch_deliveries(claimed, print, per_task=1).rdd.getNumPartitions() == ob.MOST_SEND_TASKS
+
+
 def test_events_of_unknown_runs_are_found_in_place(spark):
     """Made-up events: two of a run that is not registered, one of a known run."""
     events = spark.sql("SELECT * FROM VALUES ('a', 1, 'x'), ('b', 1, 'y'), ('b', 2, 'z') AS t(execution_run_id, seq, text)")
